@@ -15,14 +15,17 @@ from emberlens.operators.proximity import near_pairs
 from emberlens.schemas import PAIR_COLUMNS
 
 
-def build_pairs(fires: DataFrame, readings: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+def build_pairs(
+    fires: DataFrame, readings: DataFrame, config: StudyConfig = DEFAULT, min_miles: float | None = None
+) -> DataFrame:
     """Every study fire paired with each usable reading line near it in space and time.
 
     Fires are cleaned and cut to the study years and period; readings are cleaned,
     need the required measures and a date, and are cut to the period widened by the
     day window.  A pair needs the same state (unless `same_state` is off), a reading
     date within the window and a distance strictly below the radius.  A reading line
-    delivered twice gives two equal rows.
+    delivered twice gives two equal rows.  `min_miles` turns the disc into a ring
+    (distance at least `min_miles`), as control readings farther away need.
     """
     f = study_fires(fires, config)
     r = study_readings(readings, config)
@@ -35,6 +38,7 @@ def build_pairs(fires: DataFrame, readings: DataFrame, config: StudyConfig = DEF
         keys=keys,
         left_day="start_date", right_day="reading_date",
         before=config.days_before, after=config.days_after,
+        min_miles=min_miles,
         salt=config.join_salt, salt_col="reading_id",
         radius=config.earth_radius_miles,
     )
