@@ -47,16 +47,45 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(norm(v) for v in r) for r in cur.fetchall()]
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _shape(row) -> tuple:
+    return tuple("<f>" if isinstance(v, float) else v for v in row)
+
+
 def assert_same(df, con, sql: str, ordered: bool = False) -> int:
     scols, srows = rows_of_spark(df)
     dcols, drows = rows_of_duck(con, sql)
     assert scols == dcols, (scols, dcols)
     if ordered:
-        assert srows == drows
-    else:
-        cs, cd = Counter(srows), Counter(drows)
-        if cs != cd:
-            only_s = list((cs - cd).elements())[:5]
-            only_d = list((cd - cs).elements())[:5]
-            raise AssertionError(f"{len(srows)} vs {len(drows)} rows; spark only {only_s}; duckdb only {only_d}")
+        assert len(srows) == len(drows) and all(_close(a, b) for a, b in zip(srows, drows)), (srows[:5], drows[:5])
+        return len(srows)
+    cs, cd = Counter(srows), Counter(drows)
+    only_s, only_d = list((cs - cd).elements()), list((cd - cs).elements())
+    # Rows left over after exact matching may differ only in the last digits of
+    # floating-point sums; pair them by their non-float values and compare closely.
+    pending = {}
+    for r in only_d:
+        pending.setdefault(_shape(r), []).append(r)
+    unmatched = []
+    for r in only_s:
+        cands = pending.get(_shape(r), [])
+        hit = next((i for i, c in enumerate(cands) if _close(r, c)), None)
+        if hit is None:
+            unmatched.append(r)
+        else:
+            cands.pop(hit)
+    left_d = [r for v in pending.values() for r in v]
+    if unmatched or left_d:
+        raise AssertionError(f"{len(srows)} vs {len(drows)} rows; spark only {unmatched[:5]}; duckdb only {left_d[:5]}")
     return len(srows)
