@@ -35,7 +35,7 @@ def located(readings: DataFrame) -> Column:
     return present("final_latitude") & present("final_longitude")
 
 
-def clean_readings(readings: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+def clean_readings(readings: DataFrame, config: StudyConfig = DEFAULT, keep: tuple = ()) -> DataFrame:
     """Reading lines the study can use: parsed date, both coordinates, a study state.
 
     Lines whose date does not parse are kept with a NULL `reading_date`; repeated
@@ -46,7 +46,8 @@ def clean_readings(readings: DataFrame, config: StudyConfig = DEFAULT) -> DataFr
         & present("final_latitude")
         & present("final_longitude")
     )
-    return with_reading_date(out).select(*READING_COLUMNS)
+    extra = [c for c in keep if c not in READING_COLUMNS]
+    return with_reading_date(out).select(*READING_COLUMNS, *extra)
 
 
 def distinct_lines(readings: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def study_fires(fires: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
     return out
 
 
-def study_readings(readings: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+def study_readings(readings: DataFrame, config: StudyConfig = DEFAULT, keep: tuple = ()) -> DataFrame:
     """Cleaned readings that can pair: required measures present and a usable date.
 
     The date range is the study period widened by the day window; Catalyst cannot
@@ -117,7 +118,7 @@ def study_readings(readings: DataFrame, config: StudyConfig = DEFAULT) -> DataFr
     )
     for m in config.required_measures:
         pushed = pushed & F.col(m).isNotNull()
-    out = clean_readings(readings.where(pushed), config)
+    out = clean_readings(readings.where(pushed), config, tuple(keep))
     for m in config.required_measures:
         out = out.where(present(m))
     out = out.where(F.col("reading_date").isNotNull())

@@ -16,7 +16,11 @@ from emberlens.schemas import PAIR_COLUMNS
 
 
 def build_pairs(
-    fires: DataFrame, readings: DataFrame, config: StudyConfig = DEFAULT, min_miles: float | None = None
+    fires: DataFrame,
+    readings: DataFrame,
+    config: StudyConfig = DEFAULT,
+    min_miles: float | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Every study fire paired with each usable reading line near it in space and time.
 
@@ -25,10 +29,11 @@ def build_pairs(
     day window.  A pair needs the same state (unless `same_state` is off), a reading
     date within the window and a distance strictly below the radius.  A reading line
     delivered twice gives two equal rows.  `min_miles` turns the disc into a ring
-    (distance at least `min_miles`), as control readings farther away need.
+    (distance at least `min_miles`), as control readings farther away need; `keep`
+    names extra reading columns to carry along (such as `received_at`).
     """
     f = study_fires(fires, config)
-    r = study_readings(readings, config)
+    r = study_readings(readings, config, keep)
     keys = [("fire_state", "state")] if config.same_state else []
     pairs = near_pairs(
         f, r,
@@ -42,7 +47,7 @@ def build_pairs(
         salt=config.join_salt, salt_col="reading_id",
         radius=config.earth_radius_miles,
     )
-    return pairs.withColumn("fire_month", F.month("start_date")).select(*PAIR_COLUMNS)
+    return pairs.withColumn("fire_month", F.month("start_date")).select(*PAIR_COLUMNS, *keep)
 
 
 def worst_per_group(

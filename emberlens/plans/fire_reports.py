@@ -29,7 +29,7 @@ CLEAN_FIRES_SQL = f"WITH {CLEAN_FIRES_CTE}\nSELECT * FROM clean_fires"
 
 def fire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing fire records with the first check each fails, written to a quarantine table."""
-    path = job_dir(spark, "fire_quarantine")
+    path = job_dir(spark, "fire_quarantine", data_dir)
     write_parquet(quarantine_fires(inputs.fires(spark, data_dir), inputs.state_codes(spark, data_dir)), path)
     return read_parquet(spark, path)
 

@@ -48,7 +48,7 @@ CLEAN_READINGS_SQL = f"WITH {CLEAN_READINGS_CTE}\nSELECT * FROM clean_readings"
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected reading lines with the first check each fails, written to a quarantine table."""
-    path = job_dir(spark, "reading_quarantine")
+    path = job_dir(spark, "reading_quarantine", data_dir)
     write_parquet(quarantine_lines(inputs.readings(spark, data_dir)), path)
     return read_parquet(spark, path)
 

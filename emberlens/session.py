@@ -7,6 +7,7 @@ session; only a local session without it gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -26,11 +27,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for one named job under the work root."""
-    return "/".join([work_root(spark), "emberlens", *parts])
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable folder for one named job under the work root.
 
+    With `source` (the input folder), each input gets its own folder, so running a
+    job over two inputs never mixes their tables or logs.
+    """
+    parts = [work_root(spark), "emberlens", name]
+    if source is not None:
+        parts.append(hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
+    return "/".join(parts)
 
-def fresh_dir(spark: SparkSession, *parts: str) -> str:
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, under the job folder."""
-    return job_dir(spark, *parts, uuid.uuid4().hex)
+    return f"{job_dir(spark, name)}/{uuid.uuid4().hex}"
