@@ -3,8 +3,8 @@
 The first use case is wildfires and air quality: a fire registry and daily monitor
 readings are cleaned, paired by a space-and-time proximity join, and turned into
 worst-case, before/after, distance-band, correlation and summary tables.  Every job
-is a lazy DataFrame plan; actions happen only in sinks and in the small drivers of
-iterative or incremental jobs.
+is a lazy DataFrame plan; actions happen only in sinks and in the small control
+loops of iterative, incremental and streaming jobs.
 """
 
 from emberlens.config import StudyConfig

@@ -1,7 +1,7 @@
 """Study parameters.
 
-`StudyConfig` holds every constant the study uses, with the values of the original
-wildfire study as defaults.  Jobs take a config argument instead of hard-coding
+`StudyConfig` holds every constant the study uses, with the wildfire / air-quality
+study's own values as defaults.  Jobs take a config argument instead of hard-coding
 numbers, so a different radius, window or period is one argument away.
 """
 

@@ -1,9 +1,11 @@
 """Date parsing that gives the same answer under every session setting.
 
 Spark's own parsers depend on `spark.sql.legacy.timeParserPolicy` and ANSI mode.
-These helpers match the text with one regular expression, split it into integer
-parts and build the date with `try_make_timestamp_ntz`, so impossible dates such
-as 2/30/14 give NULL whatever the session says, and no time zone is involved.
+These helpers match the text with one regular expression first.  Under Spark's
+default parsing rules they then use `try_to_date`; under the legacy rules they
+split the text into integer parts and build the date with
+`try_make_timestamp_ntz`.  Either way impossible dates such as 2/30/14 give NULL
+and no time zone is involved.
 """
 
 from __future__ import annotations
@@ -24,22 +26,56 @@ def _date_of(year: Column, month: Column, day: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
+def _default_parser() -> bool:
+    """True when the active session parses datetimes with Spark's default (non-legacy) rules.
+
+    Under those rules `try_to_date(text, "M/d/yy")` reads two-digit years as 20yy
+    and rejects impossible days, which is what the parsers here promise, and it is
+    about twice as fast as building the date from its parts.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return spark.conf.get("spark.sql.legacy.timeParserPolicy", "CORRECTED").upper() == "CORRECTED"
+
+
 def parse_month_day_year(text: Column | str, century: int = 2000) -> Column:
     """`M/d/yy` text as a date, years meaning `century + yy`; anything else NULL."""
     c = F.col(text) if isinstance(text, str) else text
+    if century == 2000 and _default_parser():
+        return F.when(c.rlike(MONTH_DAY_YEAR2), F.try_to_date(c, "M/d/yy"))
     parts = F.split(c, "/")
-    year = F.lit(century) + parts[2].try_cast("int")
-    return F.when(c.rlike(MONTH_DAY_YEAR2), _date_of(year, parts[0].try_cast("int"), parts[1].try_cast("int")))
+    year = F.lit(century) + F.get(parts, 2).try_cast("int")
+    return F.when(
+        c.rlike(MONTH_DAY_YEAR2),
+        _date_of(year, F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")),
+    )
+
+
+def year_suffix_possible(text: Column | str, lo: int, hi: int) -> Column | None:
+    """A cheap necessary test that `M/d/yy` text can name a year in [lo, hi].
+
+    Checked before the full parse, it lets most out-of-range lines skip it.  None
+    when the range is too wide for the two-digit suffix to say anything.
+    """
+    if hi - lo >= 99:
+        return None
+    c = F.col(text) if isinstance(text, str) else text
+    return F.substring_index(c, "/", -1).isin([f"{y % 100:02d}" for y in range(lo, hi + 1)])
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """`yyyy-MM-dd` text, with any time of day ignored, as a date; anything else NULL."""
     c = F.col(text) if isinstance(text, str) else text
     head = F.substring(c, 1, 10)
+    if _default_parser():
+        return F.when(c.rlike(ISO_DATE_PREFIX), F.try_to_date(head, "yyyy-MM-dd"))
     parts = F.split(head, "-")
     return F.when(
         c.rlike(ISO_DATE_PREFIX),
-        _date_of(parts[0].try_cast("int"), parts[1].try_cast("int"), parts[2].try_cast("int")),
+        _date_of(F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"), F.get(parts, 2).try_cast("int")),
     )
 
 

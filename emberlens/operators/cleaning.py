@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.config import DEFAULT, StudyConfig
-from emberlens.functions.dates import parse_iso_date, parse_month_day_year
+from emberlens.functions.dates import parse_iso_date, parse_month_day_year, year_suffix_possible
 from emberlens.functions.measures import missing, present
 
 
@@ -118,11 +118,15 @@ def study_readings(readings: DataFrame, config: StudyConfig = DEFAULT, keep: tup
     )
     for m in config.required_measures:
         pushed = pushed & F.col(m).isNotNull()
+    rng = config.reading_date_range()
+    if rng is not None:
+        suffix = year_suffix_possible("date_local", rng[0].year, rng[1].year)
+        if suffix is not None:
+            pushed = pushed & suffix
     out = clean_readings(readings.where(pushed), config, tuple(keep))
     for m in config.required_measures:
         out = out.where(present(m))
     out = out.where(F.col("reading_date").isNotNull())
-    rng = config.reading_date_range()
     if rng is not None:
         out = out.where(F.col("reading_date").between(F.lit(rng[0]), F.lit(rng[1])))
     return out

@@ -144,6 +144,8 @@ def nearest(
     right row is a candidate too), the others move on to the next radius.  No step
     compares a point with more than the right rows of its neighbouring cells, and
     the final radius covers the sphere, so the answer is exact and never capped.
+    Each step's result and the rows still pending are checkpointed, so a step's
+    plan never repeats the earlier ones, and the search stops when none is pending.
     Returns (left_id, right_id, distance_miles).
     """
     pending = left.select(left_id, left_lat, left_lon).where(present(left_lat) & present(left_lon))
@@ -159,10 +161,12 @@ def nearest(
         best = cand.groupBy(left_id).agg(F.min(F.struct("distance_miles", "_rid")).alias("_b"))
         best = best.select(
             left_id, F.col("_b._rid").alias(right_id), F.col("_b.distance_miles").alias("distance_miles")
-        )
+        ).checkpoint()
         settled.append(best)
         if i + 1 < len(radii):
-            pending = pending.join(best.select(left_id), left_id, "left_anti")
+            pending = pending.join(best.select(left_id), left_id, "left_anti").checkpoint()
+            if pending.isEmpty():
+                break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
