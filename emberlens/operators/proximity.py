@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberlens.config import EARTH_RADIUS_MILES
 from emberlens.functions.geo import cell_of, cells_around, chord_for, haversine_miles, unit_vector
@@ -54,7 +55,7 @@ def near_pairs(
     before: int = 0,
     after: int = 0,
     min_miles: float | None = None,
-    salt: int = 1,
+    salt: int | str = 1,
     salt_col: str | None = None,
     radius: float = EARTH_RADIUS_MILES,
     distance_col: str = "distance_miles",
@@ -67,7 +68,9 @@ def near_pairs(
                     [-before, after], and `offset_col` holds that difference
     min_miles       optional inclusive lower distance bound (a ring instead of a disc)
     salt            split each right-side join key into this many sub-keys, copying
-                    the left rows to all of them, so one hot key spreads over tasks
+                    the left rows to all of them, so one hot key spreads over tasks;
+                    "auto" counts the right rows per key first and splits only the
+                    hot keys, each in proportion to its size (see `hot_key_salts`)
     salt_col        right column hashed into the salt (defaults to its first column)
 
     The left side is exploded into neighbouring cells and buckets; rows of either
@@ -97,8 +100,21 @@ def near_pairs(
             "_db", F.floor(F.unix_date(F.col(right_day)) / F.lit(width)).cast("long")
         )
         join_keys.append("_db")
-    if salt > 1:
-        hashed = F.col(salt_col) if salt_col else F.col(right.columns[0])
+    hashed = F.col(salt_col) if salt_col else F.col(right.columns[0])
+    if salt == "auto":
+        key_cols = list(join_keys) + [rc for _, rc in keys]
+        salts = hot_key_salts(rgt, key_cols)
+        if salts is not None:
+            l_keys = list(join_keys) + [lc for lc, _ in keys]
+            lsalts = salts.select(*[F.col(k).alias(lk) for k, lk in zip(key_cols, l_keys)], F.col("_n").alias("_ln"))
+            lft = lft.join(F.broadcast(lsalts), l_keys, "left").withColumn(
+                "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_ln"), F.lit(1)) - 1))
+            ).drop("_ln")
+            rgt = rgt.join(F.broadcast(salts), key_cols, "left").withColumn(
+                "_salt", F.pmod(F.xxhash64(hashed), F.coalesce(F.col("_n"), F.lit(1))).cast("int")
+            ).drop("_n")
+            join_keys.append("_salt")
+    elif salt > 1:
         lft = lft.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
         rgt = rgt.withColumn("_salt", F.pmod(F.xxhash64(hashed), F.lit(salt)).cast("int"))
         join_keys.append("_salt")
@@ -119,6 +135,35 @@ def near_pairs(
     return joined.drop(*l_named.values(), *join_keys)
 
 
+# A join key is hot when it holds more than this share of the right side's rows.
+HOT_SHARE = 0.01
+# At most this many hot keys are salted; with HOT_SHARE = 0.01 at most 100 can exist.
+MAX_HOT_KEYS = 1000
+# Hot keys are split into pieces of about this share of the right side.
+PIECE_SHARE = 0.002
+
+
+def hot_key_salts(right: DataFrame, key_cols: Sequence[str]) -> DataFrame | None:
+    """The join keys of `right` holding more than HOT_SHARE of its rows, with a split factor.
+
+    One aggregation of the keys (partial, so the hot keys themselves are counted
+    before the shuffle) finds them; the list is collected with a hard cap, so what
+    is broadcast back has a proven size.  Each hot key is split into pieces of
+    about PIECE_SHARE of all rows.  None when no key is hot.
+    """
+    counts = right.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_c"))
+    total = counts.agg(F.sum("_c")).first()[0] or 0
+    if total == 0:
+        return None
+    hot = counts.where(F.col("_c") > F.lit(HOT_SHARE * total)).limit(MAX_HOT_KEYS).collect()
+    if not hot:
+        return None
+    piece = max(1, int(PIECE_SHARE * total))
+    rows = [tuple(r[k] for k in key_cols) + (int(-(-r["_c"] // piece)),) for r in hot]
+    schema = right.select(*key_cols).schema.add("_n", T.IntegerType())
+    return right.sparkSession.createDataFrame(rows, schema)
+
+
 # Search radii of the nearest-neighbour join, widening until every point is settled;
 # the last one spans the whole sphere.
 NEAREST_RADII = (25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_MILES + 1.0)

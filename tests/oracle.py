@@ -63,7 +63,22 @@ def _shape(row) -> tuple:
     return tuple("<f>" if isinstance(v, float) else v for v in row)
 
 
+# DuckDB result types and the Spark types they stand for.
+DUCK_TYPES = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def assert_same_types(df, con, sql: str) -> None:
+    rel = con.sql(sql)
+    want = [(c, DUCK_TYPES.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert got == want, [(a, b) for a, b in zip(got, want) if a != b]
+
+
 def assert_same(df, con, sql: str, ordered: bool = False) -> int:
+    assert_same_types(df, con, sql)
     scols, srows = rows_of_spark(df)
     dcols, drows = rows_of_duck(con, sql)
     assert scols == dcols, (scols, dcols)

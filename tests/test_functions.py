@@ -94,3 +94,29 @@ def test_no_cartesian_or_python_in_pairs_plan(spark, data_dir):
     plan = inputs.pairs(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_auto_salt_splits_a_hot_key_and_keeps_the_pairs(spark):
+    from emberlens.operators.proximity import hot_key_salts
+
+    # one site holds most readings: a hot (cell, bucket) key
+    day = dt.date(2014, 5, 10)
+    fires = spark.createDataFrame(
+        [(i, 34.0 + 0.01 * (i % 5), -118.0, day + dt.timedelta(days=i % 3)) for i in range(20)],
+        "fire_id long, lat double, lon double, d date",
+    )
+    lines = [(j, 34.0, -118.0, day + dt.timedelta(days=j % 9 - 4)) for j in range(3000)]
+    lines += [(10_000 + j, 20.0 + j * 0.5, -100.0, day) for j in range(200)]
+    readings = spark.createDataFrame(lines, "reading_id long, rlat double, rlon double, rd date")
+    args = dict(miles=20.0, left_lat="lat", left_lon="lon", right_lat="rlat", right_lon="rlon",
+                left_day="d", right_day="rd", before=7, after=7, salt_col="reading_id")
+    plain = sorted(map(tuple, near_pairs(fires, readings, **args).collect()))
+    auto = sorted(map(tuple, near_pairs(fires, readings, salt="auto", **args).collect()))
+    assert plain == auto and len(plain) > 0
+    from emberlens.functions.geo import cell_of, chord_for, unit_vector
+
+    side = 2 * chord_for(20.0)
+    x, y, z = unit_vector("rlat", "rlon")
+    keyed = readings.select(cell_of(x, side).alias("_cx"), cell_of(y, side).alias("_cy"), cell_of(z, side).alias("_cz"))
+    salts = hot_key_salts(keyed, ["_cx", "_cy", "_cz"]).collect()
+    assert len(salts) == 1 and salts[0]["_n"] > 1
