@@ -125,3 +125,9 @@ def size_correlations(features: DataFrame, x: str = "fire_size") -> DataFrame:
         for p in POLLUTANTS
     ]
     return features.agg(*aggs)
+
+
+def correlate(df: DataFrame, x: str, ys: Sequence[str], by: Sequence[str] = (), prefix: str = "corr_") -> DataFrame:
+    """Guarded Pearson r of `x` with each of `ys`, overall or per group of `by`."""
+    aggs = [guarded_corr(x, y).alias(f"{prefix}{x}_{y}") for y in ys]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)

@@ -135,6 +135,43 @@ def near_pairs(
     return joined.drop(*l_named.values(), *join_keys)
 
 
+def time_band_join(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_day: str,
+    right_day: str,
+    before: int,
+    after: int,
+    keys: Sequence[tuple[str, str]] = (),
+    offset_col: str = "day_offset",
+) -> DataFrame:
+    """Pairs whose right date lies from `before` days before to `after` days after the left date.
+
+    The left side is copied into the (at most two) day buckets of width
+    before + after + 1 its window touches; one equi-join on (keys, bucket) and the
+    exact day test follow, so no pair is compared across far-apart dates.
+    """
+    width = before + after + 1
+    lday = F.unix_date(F.col(left_day))
+    lft = left.where(F.col(left_day).isNotNull()).withColumn(
+        "_ldb",
+        F.explode(F.sequence(
+            F.floor((lday - F.lit(before)) / F.lit(width)).cast("long"),
+            F.floor((lday + F.lit(after)) / F.lit(width)).cast("long"),
+        )),
+    )
+    rgt = right.where(F.col(right_day).isNotNull()).withColumn(
+        "_db", F.floor(F.unix_date(F.col(right_day)) / F.lit(width)).cast("long")
+    )
+    cond = [F.col("_ldb") == F.col("_db")] + [F.col(lc) == F.col(rc) for lc, rc in keys]
+    off = F.datediff(F.col(right_day), F.col(left_day))
+    return (
+        lft.join(rgt, cond, "inner").where(off.between(-before, after))
+        .withColumn(offset_col, off).drop("_ldb", "_db")
+    )
+
+
 # A join key is hot when it holds more than this share of the right side's rows.
 HOT_SHARE = 0.01
 # At most this many hot keys are salted; with HOT_SHARE = 0.01 at most 100 can exist.

@@ -36,6 +36,22 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def trend(lines: DataFrame, measures: Sequence[str] = ("co_aqi", "no2_aqi", "o3_aqi", "so2_aqi"),
+          grain: str = "day", by: Sequence[str] = ()) -> DataFrame:
+    """Per period ('day', 'week', 'month', 'quarter' or 'year') and group: lines, sites, mean and max.
+
+    NaN counts as missing.  The period is the first day of the reading date's
+    period, as a date.
+    """
+    period = F.col("reading_date") if grain == "day" else F.date_trunc(grain, "reading_date").cast("date")
+    stats = []
+    for m in measures:
+        stats += [_mean(m).alias(f"mean_{m}"), _max(m).alias(f"max_{m}")]
+    return lines.groupBy(period.alias("period"), *by).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.count_distinct("site_id").alias("n_sites"), *stats
+    )
+
+
 def monthly_trend(lines: DataFrame) -> DataFrame:
     """Per month, state and county: lines, sites, mean AQI per pollutant and worst NO2 AQI."""
     return lines.groupBy(month_start("reading_date").alias("month"), "state", "county").agg(

@@ -6,12 +6,13 @@ from emberlens.sources.tables import (
     read_csv,
     read_parquet,
     read_table,
+    register,
     write_csv,
     write_parquet,
     write_partitions,
 )
 
 __all__ = [
-    "conform", "load_table", "read_csv", "read_parquet", "read_table", "write_csv",
+    "conform", "load_table", "read_csv", "read_parquet", "read_table", "register", "write_csv",
     "write_parquet", "write_partitions",
 ]

@@ -141,3 +141,16 @@ def load_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
     conform(df, schema).write.mode(mode).insertInto(name, overwrite=(mode == "overwrite"))
     return spark.table(name)
+
+
+def register(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
+    """Name a result for SQL in this session, keeping it in memory and on disk if asked.
+
+    Persist only what several later actions read; the storage level spills to disk,
+    and a lost executor's blocks are recomputed from the plan.
+    """
+    from pyspark import StorageLevel
+
+    out = df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
+    out.createOrReplaceTempView(name)
+    return out

@@ -120,3 +120,42 @@ def test_auto_salt_splits_a_hot_key_and_keeps_the_pairs(spark):
     keyed = readings.select(cell_of(x, side).alias("_cx"), cell_of(y, side).alias("_cy"), cell_of(z, side).alias("_cz"))
     salts = hot_key_salts(keyed, ["_cx", "_cy", "_cz"]).collect()
     assert len(salts) == 1 and salts[0]["_n"] > 1
+
+
+def test_time_band_join_matches_filtered_product(spark):
+    from emberlens.operators.proximity import time_band_join
+
+    base = dt.date(2014, 5, 1)
+    left = spark.createDataFrame([(i, "a" if i % 2 else "b", base + dt.timedelta(days=3 * i)) for i in range(30)],
+                                 "lid long, lk string, ld date")
+    right = spark.createDataFrame([(j, "a" if j % 3 else "b", base + dt.timedelta(days=j)) for j in range(120)],
+                                  "rid long, rk string, rd date")
+    got = {(r.lid, r.rid, r.day_offset) for r in time_band_join(
+        left, right, left_day="ld", right_day="rd", before=7, after=7, keys=[("lk", "rk")]).collect()}
+    want = {(l.lid, r.rid, (r.rd - l.ld).days) for l in left.collect() for r in right.collect()
+            if l.lk == r.rk and -7 <= (r.rd - l.ld).days <= 7}
+    assert got == want and want
+
+
+def test_correlate_by_group_and_register(spark):
+    from emberlens.operators.impact import correlate
+    from emberlens.sources import register
+
+    df = spark.createDataFrame([("g", 1.0, 2.0), ("g", 2.0, 4.0), ("g", 3.0, 6.0), ("h", 1.0, 5.0), ("h", 2.0, 5.0)],
+                               "k string, x double, y double")
+    got = {r.k: r.corr_x_y for r in correlate(df, "x", ["y"], by=["k"]).collect()}
+    assert abs(got["g"] - 1.0) < 1e-12 and got["h"] is None
+    register(df, "corr_input", persist=True)
+    assert spark.sql("SELECT count(*) AS n FROM corr_input").first().n == 5
+
+
+def test_trend_grains_agree(spark, data_dir):
+    from emberlens.operators.readings import daily_trend, trend
+    from emberlens.plans import inputs
+
+    lines = inputs.clean_distinct_lines(spark, data_dir)
+    daily = {(r.reading_date, r.state): r.n_readings for r in daily_trend(lines).collect()}
+    by_day = {(r.period, r.state): r.n_readings for r in trend(lines, grain="day", by=["state"]).collect()}
+    assert daily == by_day
+    months = trend(lines, grain="month", by=["state"]).agg(F.sum("n_readings")).first()[0]
+    assert months == lines.count()
