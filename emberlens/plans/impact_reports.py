@@ -358,3 +358,73 @@ per_setting AS (SELECT radius_miles, window_days, sum(n) AS n_pairs, count(*) AS
 SELECT g.radius_miles, g.window_days, CAST(coalesce(n_pairs, 0) AS BIGINT) AS n_pairs,
        CAST(coalesce(n_fires, 0) AS BIGINT) AS n_fires, mean_no2_delta
 FROM grid g LEFT JOIN per_setting USING (radius_miles, window_days)"""
+
+
+def fire_cause_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fire cause: fires, and the mean pre-to-post change per pollutant, each fire weighing once.
+
+    Built on the per-fire summary, so a fire with many nearby lines counts as
+    much as one with few; n_fires counts fires of the cause with at least one pair.
+    """
+    summary = S.event_summary(inputs.pairs(spark, data_dir))
+    return summary.groupBy("stat_cause_descr").agg(
+        F.count(F.lit(1)).alias("n_fires"),
+        *[F.avg(f"{p}_delta").alias(f"mean_{p}_delta") for p in POLLUTANTS],
+    )
+
+
+FIRE_CAUSE_IMPACT_SQL = f"""{SUMMARY_CTES}
+SELECT stat_cause_descr, count(*) AS n_fires, {", ".join(f"avg({p}_delta) AS mean_{p}_delta" for p in POLLUTANTS)}
+FROM summary GROUP BY stat_cause_descr"""
+
+
+def site_fire_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monitor site: study fires near its lines, pairs, and its NO2 AQI before and after them.
+
+    The site-level view of the impact: pre and post are means over the site's
+    pairs with day offset -7..-1 and +1..+7, and the change is post minus pre.
+    """
+    agg = inputs.pairs(spark, data_dir).groupBy("site_id").agg(
+        F.count_distinct("fire_id").alias("n_fires"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.when(F.col("day_offset").between(*DEFAULT.pre_offsets), F.col("no2_aqi"))).alias("no2_pre"),
+        F.avg(F.when(F.col("day_offset").between(*DEFAULT.post_offsets), F.col("no2_aqi"))).alias("no2_post"),
+    )
+    return agg.withColumn("no2_delta", F.col("no2_post") - F.col("no2_pre"))
+
+
+SITE_FIRE_EXPOSURE_SQL = f"""{STUDY_CTES}
+SELECT site_id, count(DISTINCT fire_id) AS n_fires, count(*) AS n_pairs,
+       avg(CASE WHEN day_offset BETWEEN -7 AND -1 THEN no2_aqi END) AS no2_pre,
+       avg(CASE WHEN day_offset BETWEEN 1 AND 7 THEN no2_aqi END) AS no2_post,
+       avg(CASE WHEN day_offset BETWEEN 1 AND 7 THEN no2_aqi END)
+       - avg(CASE WHEN day_offset BETWEEN -7 AND -1 THEN no2_aqi END) AS no2_delta
+FROM pairs GROUP BY site_id"""
+
+
+def multi_fire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading lines near one fire against lines near several: lines and mean NO2 AQI after the start.
+
+    Each distinct paired line is classed by how many distinct fires it pairs with
+    ('one' or 'several'); lines count once, and the NO2 mean is over lines paired
+    on a post-start day (offset +1..+7) with at least one of their fires.
+    """
+    pairs = inputs.pairs(spark, data_dir)
+    per_line = pairs.groupBy("reading_id").agg(
+        F.count_distinct("fire_id").alias("_fires"),
+        F.any_value("no2_aqi").alias("no2_aqi"),
+        F.max(F.col("day_offset").between(*DEFAULT.post_offsets)).alias("_post"),
+    )
+    group = F.when(F.col("_fires") > 1, "several").otherwise("one")
+    return per_line.groupBy(group.alias("fires_near")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.avg(F.when(F.col("_post"), F.col("no2_aqi"))).alias("mean_post_no2_aqi"),
+    )
+
+
+MULTI_FIRE_LINES_SQL = f"""{STUDY_CTES},
+per_line AS (SELECT reading_id, count(DISTINCT fire_id) AS fires, any_value(no2_aqi) AS no2_aqi,
+                    bool_or(day_offset BETWEEN 1 AND 7) AS post FROM pairs GROUP BY reading_id)
+SELECT CASE WHEN fires > 1 THEN 'several' ELSE 'one' END AS fires_near, count(*) AS n_lines,
+       avg(CASE WHEN post THEN no2_aqi END) AS mean_post_no2_aqi
+FROM per_line GROUP BY 1"""
