@@ -44,12 +44,16 @@ def cleaned_fires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dated_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct reading lines of any state and location with a parsed, non-NULL date."""
-    df = with_reading_date(distinct_lines(readings(spark, data_dir)))
-    return df.where(df["reading_date"].isNotNull())
+    """Distinct reading lines of any state and location with a parsed, non-NULL date.
+
+    Copies of a line are identical, so they pass or fail every filter together;
+    filtering before the de-duplication shuffles fewer rows.
+    """
+    df = with_reading_date(readings(spark, data_dir))
+    return distinct_lines(df.where(df["reading_date"].isNotNull()))
 
 
 def clean_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned study-state lines with a non-NULL date, one per reading_id."""
-    df = clean_readings(distinct_lines(readings(spark, data_dir)))
-    return df.where(df["reading_date"].isNotNull())
+    df = clean_readings(readings(spark, data_dir))
+    return distinct_lines(df.where(df["reading_date"].isNotNull()))

@@ -278,7 +278,7 @@ def approx_no2_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aqi_by_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pollutant AQI by the land use and setting of the monitor site."""
-    lines = clean_reading_lines(distinct_lines(inputs.readings(spark, data_dir)))
+    lines = distinct_lines(clean_reading_lines(inputs.readings(spark, data_dir)))
     return R.by_land_use(lines, inputs.sites(spark, data_dir))
 
 
