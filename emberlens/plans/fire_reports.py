@@ -251,3 +251,45 @@ g AS (SELECT w.fire_size_class, CASE WHEN w.fire_size IS NOT NULL AND w.fire_siz
 SELECT fire_size_class, count(*) AS n_fires, count(*) FILTER (WHERE growth > 1) AS n_grown,
        avg(growth) AS mean_growth, max(growth) AS max_growth
 FROM g GROUP BY fire_size_class"""
+
+
+FIRE_HISTORY_VERSIONS_SQL = """
+WITH RECURSIVE revs AS (
+  SELECT *, row_number() OVER (PARTITION BY fire_id ORDER BY revised_at, update_id) AS k
+  FROM (SELECT * FROM fire_updates WHERE fire_id IN (SELECT fire_id FROM wildfires)
+        QUALIFY row_number() OVER (PARTITION BY update_id) = 1)
+),
+versions(fire_id, version_no, valid_from, deleted, fire_size, fire_size_class, cont_date, cont_doy, fire_name) AS (
+  SELECT fire_id, 0, CAST(NULL AS TIMESTAMPTZ), false, fire_size, fire_size_class, cont_date, cont_doy, fire_name
+  FROM wildfires
+  UNION ALL
+  SELECT v.fire_id, v.version_no + 1, r.revised_at, r.action = 'delete',
+         CASE WHEN r.action = 'delete' THEN v.fire_size ELSE coalesce(r.fire_size, CASE WHEN v.deleted THEN w.fire_size ELSE v.fire_size END) END,
+         CASE WHEN r.action = 'delete' THEN v.fire_size_class ELSE coalesce(r.fire_size_class, CASE WHEN v.deleted THEN w.fire_size_class ELSE v.fire_size_class END) END,
+         CASE WHEN r.action = 'delete' THEN v.cont_date ELSE coalesce(r.cont_date, CASE WHEN v.deleted THEN w.cont_date ELSE v.cont_date END) END,
+         CASE WHEN r.action = 'delete' THEN v.cont_doy ELSE coalesce(r.cont_doy, CASE WHEN v.deleted THEN w.cont_doy ELSE v.cont_doy END) END,
+         CASE WHEN r.action = 'delete' THEN v.fire_name ELSE coalesce(r.fire_name, CASE WHEN v.deleted THEN w.fire_name ELSE v.fire_name END) END
+  FROM versions v JOIN revs r ON r.fire_id = v.fire_id AND r.k = v.version_no + 1
+  JOIN wildfires w ON w.fire_id = v.fire_id
+)
+SELECT fire_id, CAST(version_no AS INTEGER) AS version_no, valid_from,
+       lead(valid_from) OVER (PARTITION BY fire_id ORDER BY version_no) AS valid_to, deleted,
+       lead(version_no) OVER (PARTITION BY fire_id ORDER BY version_no) IS NULL AS is_current,
+       fire_size, fire_size_class, cont_date, cont_doy, fire_name
+FROM versions"""
+
+
+FIRE_COMPLEXES_SQL = f"""
+WITH RECURSIVE {CLEAN_FIRES_CTE.strip()},
+nodes AS (SELECT fire_id, start_date, latitude, longitude FROM clean_fires
+          WHERE start_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+edges AS (SELECT a.fire_id AS a, b.fire_id AS b FROM nodes a JOIN nodes b
+          ON a.fire_id <> b.fire_id AND abs(a.start_date - b.start_date) <= 3
+          WHERE {haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} < 5),
+reach(node, label) AS (
+  SELECT fire_id, fire_id FROM nodes
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN edges e ON r.node = e.a
+),
+labels AS (SELECT node AS fire_id, min(label) AS complex_id FROM reach GROUP BY node)
+SELECT fire_id, complex_id, count(*) OVER (PARTITION BY complex_id) AS complex_size FROM labels"""

@@ -10,7 +10,7 @@ NAMES = [
     "clean_fires", "fire_quarantine", "fire_state_normalised", "containment_duration_stats", "fires_by_cause_year",
     "monthly_fire_activity", "fire_size_class_check", "fire_slice", "duplicate_fire_reports",
     "nearest_monitor_per_fire", "monitors_near_fire", "fire_updates_merge", "fire_asof_snapshot",
-    "fire_revision_activity", "fire_growth_by_class",
+    "fire_revision_activity", "fire_growth_by_class", "fire_history_versions", "fire_complexes",
 ]
 
 
