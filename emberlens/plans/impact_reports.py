@@ -92,8 +92,7 @@ FROM summary GROUP BY fire_size_class"""
 
 def offset_persistence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day offset -7..7: how NO2 AQI near fires departs from each fire's pre-fire mean."""
-    pairs = inputs.pairs(spark, data_dir)
-    return S.offset_profile(pairs, S.event_summary(pairs))
+    return S.offset_profile(inputs.pairs(spark, data_dir))
 
 
 DAILY_MEANS_CTE = """
@@ -108,8 +107,7 @@ FROM daily d JOIN summary s USING (fire_id) WHERE s.no2_pre IS NOT NULL GROUP BY
 
 def fire_impact_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fire: consecutive days after its start with nearby NO2 AQI above its pre-fire mean."""
-    pairs = inputs.pairs(spark, data_dir)
-    return S.impact_duration(pairs, S.event_summary(pairs))
+    return S.impact_duration(inputs.pairs(spark, data_dir))
 
 
 FIRE_IMPACT_DURATION_SQL = f"""{SUMMARY_CTES},\n{DAILY_MEANS_CTE},
@@ -263,27 +261,20 @@ def pairs_stratified_sample(spark: SparkSession, data_dir: str, fraction: float
     return pairs.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+# Distance ring of the control readings, in miles: at least the first, below the second.
+CONTROL_MILES = (30.0, 60.0)
+
+
 def control_site_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fire: NO2 change near the fire minus the change at readings 30 to 60 miles away.
 
-    Control readings follow every pairing rule except distance; near and control rows
-    are summarised per fire separately and joined, a difference-in-differences.
+    Control readings follow every pairing rule except distance.  One join at the
+    60-mile radius yields both near and control rows, and one aggregation per fire
+    summarises both sides, a difference-in-differences.
     """
-    fires, readings = inputs.fires(spark, data_dir), inputs.readings(spark, data_dir)
-    near = build_pairs(fires, readings, DEFAULT)
-    control = build_pairs(fires, readings, DEFAULT.with_(radius_miles=60.0), min_miles=30.0)
-
-    def delta(df, prefix):
-        pre = F.avg(F.when(F.col("day_offset").between(*DEFAULT.pre_offsets), F.col("no2_aqi")))
-        post = F.avg(F.when(F.col("day_offset").between(*DEFAULT.post_offsets), F.col("no2_aqi")))
-        return df.groupBy("fire_id").agg((post - pre).alias(f"{prefix}_delta"), F.count(F.lit(1)).alias(f"n_{prefix}"))
-
-    out = delta(near, "near").join(delta(control, "control"), "fire_id", "left")
-    return out.select(
-        "fire_id", "near_delta", "control_delta",
-        (F.col("near_delta") - F.col("control_delta")).alias("did"),
-        F.coalesce(F.col("n_control"), F.lit(0)).cast("long").alias("n_control"),
-    )
+    pairs = build_pairs(inputs.fires(spark, data_dir), inputs.readings(spark, data_dir),
+                        DEFAULT.with_(radius_miles=CONTROL_MILES[1]))
+    return S.near_and_control(pairs, DEFAULT.radius_miles, CONTROL_MILES)
 
 
 CONTROL_SITE_COMPARISON_SQL = f"""{STUDY_CTES},\n{pairs_cte('control', miles=60, min_miles=30)},

@@ -57,7 +57,7 @@ def test_complexes_on_built_chains(spark):
     day = dt.date(2014, 5, 10)
     step = 4.0 / 69.09
     rows = []
-    # a chain of 40 fires 4 miles apart, with ids in scrambled order
+    # made-up fires for the test: a chain of 40 fires 4 miles apart, with ids in scrambled order
     for i in range(40):
         rows.append(((i * 37) % 40 + 100, day + dt.timedelta(days=i % 2), 34.0 + i * step, -118.0))
     # three copies at one spot and day, plus one 4 days later at the same spot

@@ -18,6 +18,7 @@ def parser_policy(spark, request):
 
 
 def test_month_day_year(spark, parser_policy):
+    # date texts made up for the test, well formed and malformed
     texts = ["5/2/14", "05/02/14", "5/2/99", "2/30/14", "5/2/2014", "", None, "5/x/14", "13/1/14", " 5/2/14", "2/29/16"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(parse_month_day_year("t").alias("d")).collect()]
@@ -26,6 +27,7 @@ def test_month_day_year(spark, parser_policy):
 
 
 def test_iso_date(spark, parser_policy):
+    # date texts made up for the test
     texts = ["2014-05-15", "2014-05-15 13:00:00", "2014-5-15", "2014-02-30", "15/05/2014", None, "2014-05-15T08:30"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(parse_iso_date("t").alias("d")).collect()]
@@ -56,6 +58,7 @@ def test_guarded_corr(spark):
 
 
 def test_cell_join_equals_cross_join_everywhere(spark):
+    # made-up points near the north pole, across the 180th meridian and in one small area
     rnd = random.Random(7)
     pts = []
     for i in range(300):
@@ -99,7 +102,7 @@ def test_no_cartesian_or_python_in_pairs_plan(spark, data_dir):
 def test_auto_salt_splits_a_hot_key_and_keeps_the_pairs(spark):
     from emberlens.operators.proximity import hot_key_salts
 
-    # one site holds most readings: a hot (cell, bucket) key
+    # made-up fires and readings for the test; one site holds most readings: a hot (cell, bucket) key
     day = dt.date(2014, 5, 10)
     fires = spark.createDataFrame(
         [(i, 34.0 + 0.01 * (i % 5), -118.0, day + dt.timedelta(days=i % 3)) for i in range(20)],

@@ -23,6 +23,7 @@ def test_load_pairs_table_replaces(spark, request, which):
 def test_load_table_appends_only_when_asked_and_rejects_bad_casts(spark):
     loc = tempfile.mkdtemp(prefix="emberlens-load-")
     schema = "id bigint, day date, v double"
+    # made-up rows for the test
     df = spark.createDataFrame([("2014-05-01", 1.5, 7)], "day string, v double, id int")
     out = load_table(spark, df, "t_load_check", spark.createDataFrame([], schema).schema, os.path.join(loc, "t"))
     assert [tuple(r) for r in out.collect()] == [(7, __import__("datetime").date(2014, 5, 1), 1.5)]
@@ -62,6 +63,7 @@ def test_study_run_publishes_all_or_nothing(spark, data_dir):
 
 def test_csv_round_trip_keeps_text(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="emberlens-csv-"), "out")
+    # fire names made up for the test, with a comma, quotes, blanks and an en dash
     rows = [(1, 'Pine, "East"'), (2, "  leading blanks"), (3, "Coyote – East"), (4, "trailing  ")]
     df = spark.createDataFrame(rows, "id int, name string")
     write_csv(df, path, single_file=True)
