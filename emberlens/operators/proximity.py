@@ -100,7 +100,9 @@ def near_pairs(
             "_db", F.floor(F.unix_date(F.col(right_day)) / F.lit(width)).cast("long")
         )
         join_keys.append("_db")
-    hashed = F.col(salt_col) if salt_col else F.col(right.columns[0])
+    # The row's position joins its key column in the hash, so even identical copies of
+    # one line spread over the sub-keys; positions are stable when a task is recomputed.
+    hashed = F.xxhash64(F.col(salt_col) if salt_col else F.col(right.columns[0]), F.monotonically_increasing_id())
     if salt == "auto":
         key_cols = list(join_keys) + [rc for _, rc in keys]
         salts = hot_key_salts(rgt, key_cols)
@@ -111,12 +113,12 @@ def near_pairs(
                 "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_ln"), F.lit(1)) - 1))
             ).drop("_ln")
             rgt = rgt.join(F.broadcast(salts), key_cols, "left").withColumn(
-                "_salt", F.pmod(F.xxhash64(hashed), F.coalesce(F.col("_n"), F.lit(1))).cast("int")
+                "_salt", F.pmod(hashed, F.coalesce(F.col("_n"), F.lit(1))).cast("int")
             ).drop("_n")
             join_keys.append("_salt")
     elif salt > 1:
         lft = lft.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        rgt = rgt.withColumn("_salt", F.pmod(F.xxhash64(hashed), F.lit(salt)).cast("int"))
+        rgt = rgt.withColumn("_salt", F.pmod(hashed, F.lit(salt)).cast("int"))
         join_keys.append("_salt")
     l_named = {c: f"_l{c}" for c in join_keys}
     lft = lft.withColumnsRenamed(l_named)

@@ -162,3 +162,14 @@ def test_trend_grains_agree(spark, data_dir):
     assert daily == by_day
     months = trend(lines, grain="month", by=["state"]).agg(F.sum("n_readings")).first()[0]
     assert months == lines.count()
+
+
+def test_salting_spreads_identical_copies(spark):
+    day = dt.date(2014, 5, 10)
+    # made-up rows: one fire and 2000 identical copies of one reading line
+    fires = spark.createDataFrame([(1, 34.0, -118.0, day)], "fire_id long, lat double, lon double, d date")
+    readings = spark.createDataFrame([(7, 34.01, -118.0, day)] * 2000, "reading_id long, rlat double, rlon double, rd date")
+    args = dict(miles=20.0, left_lat="lat", left_lon="lon", right_lat="rlat", right_lon="rlon",
+                left_day="d", right_day="rd", before=7, after=7, salt_col="reading_id")
+    for salt in (8, "auto"):
+        assert near_pairs(fires, readings, salt=salt, **args).count() == 2000
