@@ -172,3 +172,8 @@ def normalise_fire_states(fires: DataFrame, state_codes: DataFrame) -> DataFrame
     return norm.join(F.broadcast(codes), norm["state_code"] == codes["_code"], "left").select(
         "fire_id", "raw_state", "state_code", "state_name"
     )
+
+
+def reason_counts(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per reason, for a quarantine report."""
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -131,3 +131,20 @@ def correlate(df: DataFrame, x: str, ys: Sequence[str], by: Sequence[str] = (),
     """Guarded Pearson r of `x` with each of `ys`, overall or per group of `by`."""
     aggs = [guarded_corr(x, y).alias(f"{prefix}{x}_{y}") for y in ys]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def analyze(pairs: DataFrame, config: StudyConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The study's four results from a pairs table, typically one read back from storage.
+
+    all_data: the worst NO2 row per start date and reading date; bands: mean AQI per
+    distance band; aggregated_data: every pair with its start date's pre/post means;
+    corr: fire size against post means and changes.  All four are lazy plans over
+    the same input, so reading stored pairs lets each scan them instead of joining.
+    """
+    features = prepost_features(pairs, config=config)
+    return {
+        "all_data": worst_per_group(pairs),
+        "bands": band_averages(pairs, edges=config.band_edges),
+        "aggregated_data": features,
+        "corr": size_correlations(features),
+    }

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from emberlens.config import POLLUTANTS
 from emberlens.operators import readings as R
 from emberlens.operators.cleaning import clean_readings as clean_reading_lines
-from emberlens.operators.cleaning import distinct_lines, reading_quarantine as quarantine_lines
+from emberlens.operators.cleaning import distinct_lines, reason_counts
+from emberlens.operators.cleaning import reading_quarantine as quarantine_lines
 from emberlens.plans import inputs
 from emberlens.plans.sql_parts import CLEAN_READINGS_CTE, READING_DATE_SQL, haversine, present
 from emberlens.session import job_dir
@@ -55,7 +56,7 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     """Rejected lines per reason."""
-    return quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    return reason_counts(quarantine).withColumnRenamed("n_rows", "n_lines")
 
 
 READING_QUARANTINE_SQL = f"""

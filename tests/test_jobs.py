@@ -106,3 +106,16 @@ def test_incremental_upsert_resumes_after_stop(spark, odd_dir):
     assert_same(final, duck(odd_dir), jobs.PAIRS_INCREMENTAL_UPSERT_SQL)
     again = upsert_pairs(spark, fires, readings, table, batches_per_job=200)
     assert again.count() == final.count()
+
+
+def test_analyze_from_stored_pairs_matches_lazy_jobs(spark, data_dir):
+    from emberlens.operators.cleaning import fire_quarantine, reason_counts
+    from emberlens.operators.impact import analyze
+    from emberlens.plans import study
+
+    stored = study.fire_reading_pairs(spark, data_dir)
+    results = analyze(stored)
+    assert sorted(map(tuple, results["bands"].collect())) == sorted(map(tuple, study.distance_band_aqi(spark, data_dir).collect()))
+    assert results["all_data"].count() == study.worst_daily_no2(spark, data_dir).count()
+    rejected = fire_quarantine(inputs.fires(spark, data_dir), inputs.state_codes(spark, data_dir))
+    assert sum(r.n_rows for r in reason_counts(rejected).collect()) == rejected.count()
