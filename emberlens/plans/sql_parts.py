@@ -17,12 +17,6 @@ ISO_DATE_SQL = (
     "THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d')::DATE END"
 )
 
-# Haversine distance in miles, radius 3958.8.
-HAVERSINE_SQL = (
-    "(2 * 3958.8 * asin(sqrt(CASE WHEN h > 1 THEN 1 ELSE h END)))"
-)
-
-
 def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     h = (
         f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"

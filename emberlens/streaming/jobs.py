@@ -14,7 +14,6 @@ from emberlens.functions.dates import parse_month_day_year
 from emberlens.functions.measures import value_or_null
 from emberlens.operators.impact import build_pairs
 from emberlens.operators.revisions import apply_state, revision_state
-from emberlens.schemas import AQ_READINGS, FIRE_UPDATES, PAIR_COLUMNS
 
 DAY_MICROS = 86_400_000_000
 
@@ -202,7 +201,3 @@ def registry_result(spark: SparkSession, fires: DataFrame, out_dir: str) -> Data
     """The registry with the latest streamed revision state of every fire applied."""
     return apply_state(fires, latest_rows(spark.read.parquet(out_dir), ["fire_id"]))
 
-
-READING_SCHEMA = AQ_READINGS
-REVISION_SCHEMA = FIRE_UPDATES
-PAIR_OUTPUT_COLUMNS = PAIR_COLUMNS
