@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from emberlens.config import DEFAULT, POLLUTANTS
 from emberlens.functions.measures import distance_band
 from emberlens.operators import summaries as S
+from emberlens.operators.cleaning import distinct_lines, study_readings
 from emberlens.operators.impact import band_averages, build_pairs
 from emberlens.plans import inputs
 from emberlens.plans.sql_parts import CLEAN_FIRES_CTE, CLEAN_READINGS_CTE, STUDY_CTES, pairs_cte
@@ -419,3 +420,60 @@ per_line AS (SELECT reading_id, count(DISTINCT fire_id) AS fires, any_value(no2_
 SELECT CASE WHEN fires > 1 THEN 'several' ELSE 'one' END AS fires_near, count(*) AS n_lines,
        avg(CASE WHEN post THEN no2_aqi END) AS mean_post_no2_aqi
 FROM per_line GROUP BY 1"""
+
+
+def fire_exposure_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county and day: study fires near its reporting sites, against its mean NO2 AQI.
+
+    A fire counts for a county on a day when it started on that day or in the 7
+    days before and lies within the study radius of a line the county's sites
+    reported that day (the pairs with day offset 0..7).  Every county-day of the
+    study lines appears, with 0 fires when none was near, so exposed and unexposed
+    days can be compared.  Lines are counted once however often they were
+    delivered; the mean skips NULL NO2 values.
+
+    Both sides are aggregates keyed by (state, county, day): the line side
+    de-duplicates on reading_id first (an even shuffle whatever the county sizes)
+    and then aggregates partially, and the fire side counts distinct fires through
+    a partial aggregate on (state, county, day, fire), so no hot county-day is ever
+    gathered whole in one task.
+    """
+    lines = distinct_lines(study_readings(inputs.readings(spark, data_dir), DEFAULT))
+    days = lines.groupBy("state", "county", "reading_date").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.avg("no2_aqi").alias("mean_no2_aqi"),
+    )
+    exposure = (
+        inputs.pairs(spark, data_dir)
+        .where(F.col("day_offset").between(0, DEFAULT.days_after))
+        .groupBy("state", "county", "reading_date")
+        .agg(F.count_distinct("fire_id").alias("n_fires"))
+        .select(*[F.col(c).alias(f"_e_{c}") for c in ("state", "county", "reading_date")], "n_fires")
+    )
+    cond = [days[c].eqNullSafe(F.col(f"_e_{c}")) for c in ("state", "county", "reading_date")]
+    return days.join(exposure, cond, "left").select(
+        "state", "county", "reading_date",
+        F.coalesce(F.col("n_fires"), F.lit(0)).alias("n_fires"),
+        "n_lines", "mean_no2_aqi",
+    )
+
+
+FIRE_EXPOSURE_DAYS_SQL = f"""{STUDY_CTES},
+study_lines AS (
+  SELECT DISTINCT ON (reading_id) reading_id, state, county, reading_date, no2_aqi
+  FROM clean_readings
+  WHERE co_aqi IS NOT NULL AND NOT isnan(co_aqi) AND so2_aqi IS NOT NULL AND NOT isnan(so2_aqi)
+    AND reading_date BETWEEN DATE '2014-04-25' AND DATE '2014-06-09'
+),
+days AS (
+  SELECT state, county, reading_date, count(*) AS n_lines, avg(no2_aqi) AS mean_no2_aqi
+  FROM study_lines GROUP BY state, county, reading_date
+),
+exposure AS (
+  SELECT state, county, reading_date, count(DISTINCT fire_id) AS n_fires
+  FROM pairs WHERE day_offset BETWEEN 0 AND 7 GROUP BY state, county, reading_date
+)
+SELECT d.state, d.county, d.reading_date, coalesce(e.n_fires, 0) AS n_fires, d.n_lines, d.mean_no2_aqi
+FROM days d LEFT JOIN exposure e
+  ON d.state IS NOT DISTINCT FROM e.state AND d.county IS NOT DISTINCT FROM e.county
+ AND d.reading_date = e.reading_date"""

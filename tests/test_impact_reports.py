@@ -8,7 +8,7 @@ NAMES = [
     "fire_impact_duration", "fire_daily_peak_aqi", "top_impact_fires", "top_impact_counties",
     "per_fire_worst_daily_no2", "fire_weighted_correlations", "prepost_paired_test", "cross_state_pairs",
     "wide_radius_band_aqi", "nearest_fire_per_reading", "control_site_comparison", "radius_window_sensitivity",
-    "fire_cause_impact", "site_fire_exposure", "multi_fire_lines",
+    "fire_cause_impact", "site_fire_exposure", "multi_fire_lines", "fire_exposure_days",
 ]
 
 
