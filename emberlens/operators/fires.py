@@ -107,8 +107,15 @@ def slice_events(
 
 
 def normalised_name(col: str = "fire_name"):
-    """Name with surrounding blanks removed and letter case folded (upper, then lower)."""
-    return F.lower(F.upper(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")))
+    """Name with surrounding blanks removed and letter case folded: upper, then lower, then ß as ss.
+
+    Upper case first expands letters such as ß to SS and joins final and medial sigma;
+    the sharp s left by a capital ẞ is then spelled ss too.  The blanks are trimmed
+    between the two case steps on purpose: Catalyst rewrites lower(upper(x)) to
+    lower(x), which would drop the expansions.
+    """
+    trimmed_upper = F.regexp_replace(F.upper(F.col(col)), r"(?U)^\s+|\s+$", "")
+    return F.replace(F.lower(trimmed_upper), F.lit("ß"), F.lit("ss"))
 
 
 def duplicate_reports(fires: DataFrame, miles: float = 1.0) -> DataFrame:

@@ -130,7 +130,7 @@ def duplicate_fire_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUPLICATE_FIRE_REPORTS_SQL = f"""WITH {CLEAN_FIRES_CTE},
-named AS (SELECT fire_id, discovery_date, lower(regexp_replace(fire_name, '^\\s+|\\s+$', '', 'g')) AS n, latitude, longitude
+named AS (SELECT fire_id, discovery_date, replace(lower(upper(regexp_replace(fire_name, '^\\s+|\\s+$', '', 'g'))), 'ß', 'ss') AS n, latitude, longitude
           FROM clean_fires WHERE discovery_date IS NOT NULL AND fire_name IS NOT NULL
             AND latitude IS NOT NULL AND longitude IS NOT NULL)
 SELECT a.fire_id AS fire_id_a, b.fire_id AS fire_id_b, {haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_miles

@@ -70,3 +70,50 @@ def test_complexes_on_built_chains(spark):
     fires = [r for r in rows if r[1] is not None]
     assert got == brute.complexes(fires)
     assert got[100] == (100, 40) and got[501] == (500, 3) and got[503] == (503, 1)
+
+
+def test_duplicate_reports_match_brute_force_on_built_rows(spark):
+    """The shared tables hold no pair under a mile, so matches are checked on built rows.
+
+    The fires are made up for the test: a case and blank variant of one name close by, the
+    same name farther than a mile, another day, missing fields, a name that only matches
+    under full case folding, and a pair on either side of the 180th meridian.
+    """
+    from emberlens.operators.fires import duplicate_reports
+
+    def fold(name):
+        return name.strip().upper().lower().replace("ß", "ss")
+
+    d1, d2 = brute.iso_date("2014-05-10"), brute.iso_date("2014-05-11")
+    rows = [
+        (1, d1, " Ridge ", 34.0, -118.0),
+        (2, d1, "RIDGE", 34.005, -118.0),
+        (3, d1, "ridge", 34.03, -118.0),
+        (4, d2, "Ridge", 34.0, -118.0),
+        (5, d1, None, 34.0, -118.0),
+        (6, d1, "Straße", 36.0, -119.0),
+        (7, d1, "STRASSE", 36.0, -119.0),
+        (8, d1, "Ridge", None, -118.0),
+        (9, d1, "Date Line", 0.0, 179.999),
+        (10, d1, "date line", 0.0, -179.999),
+        (11, None, "Ridge", 34.0, -118.0),
+        (12, d1, "STRAẞE", 36.0, -119.0),
+    ]
+    fires = spark.createDataFrame(
+        rows, "fire_id bigint, discovery_date date, fire_name string, latitude double, longitude double"
+    )
+    expected = {}
+    for a in rows:
+        for b in rows:
+            if a[0] >= b[0] or None in (a[1], a[2], a[3], a[4], b[1], b[2], b[3], b[4]) or a[1] != b[1]:
+                continue
+            if fold(a[2]) != fold(b[2]):
+                continue
+            dist = brute.haversine(a[3], a[4], b[3], b[4])
+            if dist < 1.0:
+                expected[(a[0], b[0])] = dist
+    assert set(expected) == {(1, 2), (6, 7), (6, 12), (7, 12), (9, 10)}
+    got = {(r.fire_id_a, r.fire_id_b): r.distance_miles for r in duplicate_reports(fires).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)
