@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm import block_naming, line_dedup, shard_tree
+from emberlens.llm import block_naming, line_blocks, line_dedup, merge_replay, mixing, secret_grammar, shard_tree
 from emberlens.sources.tables import read_parquet
 
 
@@ -33,3 +35,41 @@ def common_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_dedup.without_common_lines(documents(spark, sf_dir), min_docs=10).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = line_blocks.extracted(read_parquet(spark, f"{sf_dir}/pages.parquet"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def token_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary and decode it again; digests of both."""
+    ranks = merge_replay.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = merge_replay.encoded(documents(spark, sf_dir).select("doc_id", "text"), ranks)
+    return docs.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), merge_replay.ids_digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2(merge_replay.decoder(docs, ranks)("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+#: Words of each source in the mix, by turns in the order of the sources' names.
+MIX_WEIGHTS = (5, 2, 1)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the mix takes of each document."""
+    rows = mixing.with_copies(documents(spark, sf_dir).select("doc_id", "text", "source"), MIX_WEIGHTS)
+    return rows.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in every document: counts by kind, and where they stand."""
+    rows = secret_grammar.with_secrets(documents(spark, sf_dir).select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != "format")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return rows.select(
+        "doc.doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_grammar.KINDS),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
