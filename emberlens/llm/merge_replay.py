@@ -8,16 +8,15 @@ rank, each at all its places, and only the pairs next to a merged one are looked
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
+from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import pandas_udf
 
 from emberlens.llm.columns import text_or_empty
 
@@ -25,8 +24,8 @@ from emberlens.llm.columns import text_or_empty
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: An encoder forgets its known words when it holds this many.
 WORDS_KEPT = 600_000
-#: So many new words are laid out for a replay, to bound its memory.
-WORDS_AT_ONCE = 50_000
+#: Texts are split into words in parts of about so many characters, to bound the memory for the words.
+CHARACTERS_AT_ONCE = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,80 +34,125 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """The token ids of each word."""
-    at = [i for i, w in enumerate(words) if w not in ranks]
-    out = [[ranks[w]] if w in ranks else [] for w in words]
-    chain = [bytes([b]) for i in at for b in words[i]]
-    size = len(chain)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    starts, n = [], 0
-    for i in at:
-        if words[i]:
-            before[n] = -1
-            starts.append((i, n))
-            n += len(words[i])
-            after[n - 1] = -1
-    places: dict[int, list[int]] = {}
-    for i in range(size):
-        if after[i] >= 0 and (rank := ranks.get(chain[i] + chain[after[i]])) is not None:
-            places.setdefault(rank, []).append(i)
+class Merges:
+    """Which token two neighbouring tokens merge into; a token is named by its rank."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = ((ranks[t[:i]] << 32 | ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        self.keys, self.made = np.array(sorted(pairs), np.int64).reshape(-1, 2).T.copy()
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merged token of each pair, or -1; a token of -1 merges with nothing."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.made[at], -1)
+
+
+def replay(words: list[bytes], merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words end to end, and how many each word has."""
+    whole = np.array([merges.ranks.get(w, -1) for w in words], np.int64)
+    parts = [w if rank < 0 else b"\0" for w, rank in zip(words, whole)]  # a word that is a token stays one
+    sizes = np.array([len(p) for p in parts], np.int64)
+    first = np.cumsum(sizes) - sizes
+    n = int(sizes.sum())
+    tokens = np.append(merges.bytes[np.frombuffer(b"".join(parts), np.uint8)], -1)
+    tokens[first[whole >= 0]] = whole[whole >= 0]
+    # Place n stands for the end of a word, on either side.
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after[(first + sizes - 1)[sizes > 0]] = n
+    before[first[sizes > 0]] = n
+    after[n] = n
+
+    # The inverted index: the places of each pair, by the token it merges into.
+    made = merges(tokens[:n], tokens[after[:n]])
+    made[first[whole >= 0]] = -1
+    order = np.argsort(made, kind="stable")
+    ranks, starts = np.unique(made[order], return_index=True)
+    places = {r: [p] for r, p in zip(ranks.tolist(), np.split(order, starts[1:])) if r >= 0}
     todo = list(places)
     heapify(todo)
+    here = np.zeros(n + 1, bool)
     while todo:
         rank = heappop(todo)
-        for i in sorted(places.pop(rank)):
-            j = after[i]
-            if chain[i] is None or j < 0 or ranks.get(both := chain[i] + chain[j]) != rank:
-                continue  # a merge before this one took part of the pair
-            chain[i], chain[j] = both, None
-            after[i] = after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for left in (before[i], i):
-                if left >= 0 and after[left] >= 0 and (new := ranks.get(chain[left] + chain[after[left]])) is not None:
-                    if new not in places:
-                        places[new] = []
-                        heappush(todo, new)
-                    places[new].append(left)
-    for i, k in starts:
-        while k >= 0:
-            out[i].append(ranks[chain[k]])
-            k = after[k]
-    return out
+        at = np.sort(np.concatenate(places.pop(rank)))
+        at = at[np.append(True, at[1:] != at[:-1])]
+        at = at[merges(tokens[at], tokens[after[at]]) == rank]  # an earlier merge may have taken part of the pair
+        gone = after[at]
+        here[at] = True
+        overlap = here[gone].any()
+        here[at] = False
+        if overlap:
+            free, taken = [], set()
+            for i, j in zip(at.tolist(), gone.tolist()):  # pairs that overlap merge from the left
+                if i not in taken:
+                    free.append(i)
+                    taken.add(j)
+            at = np.array(free)
+            gone = after[at]
+        tokens[at], tokens[gone] = rank, -1
+        after[at] = after[gone]
+        before[after[at]] = at
+        lefts = np.concatenate([before[at], at])
+        made = merges(tokens[lefts], tokens[after[lefts]])
+        order = np.argsort(made)
+        made, lefts = made[order], lefts[order]
+        starts = np.flatnonzero(np.append(True, made[1:] != made[:-1])[: len(made)])
+        for new, i, j in zip(made[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(made)]):
+            if new >= 0:
+                if new not in places:
+                    places[new] = []
+                    heappush(todo, new)
+                places[new].append(lefts[i:j])
+    left = tokens[:n] >= 0
+    counts = np.concatenate([[0], np.cumsum(left)])
+    return tokens[:n][left].astype(np.int32), counts[first + sizes] - counts[first]
+
+
+class Words(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def gathered(values: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs `values[ends[k]:ends[k + 1]]` for each k in `picks`, end to end, and where each ends."""
+    sizes = ends[picks + 1] - ends[picks]
+    out = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(out[-1]) + np.repeat(ends[picks] - out[:-1], sizes)], out
 
 
 class Encoder:
     """Encodes texts, remembering the words it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.merges, self.pattern = Merges(ranks), regex.compile(pattern)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Words()
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def __call__(self, texts: Iterable[str]) -> pa.ListArray:
-        pieces = [self.pattern.findall(t) for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.forget()
-        new = [w for w in dict.fromkeys(w for p in pieces for w in p) if w not in self.known]
-        found = [ids for i in range(0, len(new), WORDS_AT_ONCE) for ids in replay([w.encode() for w in new[i : i + WORDS_AT_ONCE]], self.ranks)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
-        words = np.fromiter((self.known[w] for p in pieces for w in p), np.int64)
-        ids, ends = gathered(self.ids, self.ends, words)
-        last_word = np.cumsum([0, *map(len, pieces)])
-        return pa.ListArray.from_arrays(pa.array(ends[last_word], pa.int32()), pa.array(ids))
-
-
-def gathered(values: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs `values[ends[k]:ends[k + 1]]` for each k in `picks`, end to end, and where each ends."""
-    sizes = ends[picks + 1] - ends[picks]
-    out = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.arange(out[-1]) + np.repeat(ends[picks] - out[:-1], sizes)], out
+        old, numbers, lengths, part, size = len(self.known), [], [0], [], 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                part.append(self.pattern.findall(text))
+                lengths.append(len(part[-1]))
+                size += len(text)
+            if size >= CHARACTERS_AT_ONCE or text is None:
+                numbers.append(np.fromiter(map(self.known.__getitem__, chain.from_iterable(part)), np.int32))
+                part, size = [], 0
+        ids, counts = replay([w.encode() for w in islice(self.known, old, None)], self.merges)
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        out, ends = gathered(self.ids, self.ends, np.concatenate(numbers))
+        return pa.ListArray.from_arrays(pa.array(ends[np.cumsum(lengths)], pa.int32()), pa.array(out))
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
@@ -117,14 +161,14 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", id
     Each match of `pattern` is encoded by itself, and strings that look like special tokens are
     ordinary text.  The ranks are as large as the vocabulary, whatever the size of `docs`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks, "pattern": pattern})
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         # Kept with the worker's copy of the ranks, the encoder serves all its tasks and meets most words once.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["ranks"], pattern)
-        return pd.Series(shared.value["encoder"](texts).to_numpy(zero_copy_only=False))
+            shared.value["encoder"] = Encoder(shared.value["ranks"], shared.value["pattern"])
+        return shared.value["encoder"](t.as_py() for t in texts)
 
     return docs.withColumn(ids_col, encode(text_or_empty(docs, text_col)))
 
@@ -133,13 +177,16 @@ def decoder(docs: DataFrame, ranks: dict[bytes, int]):
     """A column function from token ids to the bytes they stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
         tokens = [b""] * (max(shared.value.values()) + 1)
         for token, rank in shared.value.items():
             tokens[rank] = token
-        for ids in batches:
-            yield ids.map(lambda x: b"".join(map(tokens.__getitem__, x.tolist())))
+        ends = np.cumsum([0, *map(len, tokens)])
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        data, at = gathered(np.frombuffer(b"".join(tokens), np.uint8), ends, flat)
+        rows = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at[rows].astype(np.int32)), pa.py_buffer(data)])
 
     return decode
 

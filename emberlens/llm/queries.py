@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm import block_naming, line_blocks, line_dedup, merge_replay, mixing, secret_grammar, shard_tree
+from emberlens.llm import block_naming, kneser_ney, line_blocks, line_dedup, merge_replay, mixing, secret_grammar, shard_tree, suffix_tree
 from emberlens.sources.tables import read_parquet
 
 
@@ -73,3 +73,18 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc.doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_grammar.KINDS),
         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
     )
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality measures of every document, and whether it is kept."""
+    rows = kneser_ney.judged(documents(spark, sf_dir).select("doc_id", "text", "lang"))
+    return rows.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_p")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents by models learned from four fifths of them, the rest being held out."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    return suffix_tree.scored(docs.withColumn("held_out", held_out), "held_out").select(
+        F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
