@@ -89,3 +89,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc", F.col("id").alias(id_col), F.col("stays.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("stays.row")).alias("kept"), "text_sha256",
     )
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of `docs` that `exact_duplicates` keeps."""
+    text = text_or_empty(docs, text_col)
+    marked = docs.select(docs[id_col].alias(id_col), text.alias(text_col), F.xxhash64(text).alias("mark"))
+    kept = exact_duplicates(marked, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("doc.mark").alias("_mark"))
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_mark"))
+    # Rows that repeat both id and text all match the one that was kept.
+    return docs.join(kept, same, "left_semi").dropDuplicates([id_col])

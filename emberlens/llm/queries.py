@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm import block_naming, kneser_ney, line_blocks, line_dedup, merge_replay, mixing, secret_grammar, shard_tree, suffix_tree
+from emberlens.llm import block_naming, kneser_ney, line_blocks, line_dedup, merge_replay, mixing, secret_grammar, set_join, shard_tree, suffix_tree
 from emberlens.sources.tables import read_parquet
 
 
@@ -88,3 +88,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return suffix_tree.scored(docs.withColumn("held_out", held_out), "held_out").select(
         F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score",
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the first of the near duplicates that it belongs to."""
+    rows = set_join.near_duplicates(documents(spark, sf_dir).select("doc_id", "text"))
+    return rows.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
