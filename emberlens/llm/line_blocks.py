@@ -128,7 +128,9 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
     for a, b in spans or [(0, len(lines))]:
         if (size := sum(sizes[a:b])) > most:
             best, most = (a, b), size
-    return "\n\n".join(text for text, _, _ in lines[best[0] : best[1]] if text)
+    # The first window may reach back over lines of links alone.
+    start = next((i for i in range(*best) if sizes[i]), best[0])
+    return "\n\n".join(text for text, _, _ in lines[start : best[1]] if text)
 
 
 @pandas_udf(T.StringType())
