@@ -47,7 +47,7 @@ def _is_star(edges: DataFrame) -> bool:
     return counts.n == counts.k
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of `edges` (columns a, b; undirected) to the smallest node of its component.
 
     Returns (node, component).  Nodes that appear in no edge are not listed.
@@ -56,11 +56,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).where(F.col("a") != F.col("b")).distinct()
     e = e.checkpoint()
-    for _ in range(max_rounds):
+    while not _is_star(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

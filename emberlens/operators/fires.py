@@ -45,19 +45,13 @@ def monthly_activity(fires: DataFrame, large: Sequence[str] = LARGE_CLASSES) ->
     )
 
 
-# Largest class table accepted; the severity classes are a fixed lookup of a few rows.
-MAX_CLASS_ROWS = 1000
-
-
 def class_expression(size_classes: DataFrame, size: str = "fire_size"):
     """A CASE expression assigning the class whose [min_acres, below_acres) holds the size.
 
-    The class table is a fixed lookup of a few rows; it is read once, its size is
-    checked, and it becomes one expression, so no join touches the fires.
+    The class table is a fixed lookup of a few rows; it is read once and becomes one
+    expression, so no join touches the fires.
     """
-    rows = size_classes.orderBy("min_acres", "size_class").limit(MAX_CLASS_ROWS + 1).collect()
-    if len(rows) > MAX_CLASS_ROWS:
-        raise ValueError("size class table is larger than a lookup")
+    rows = size_classes.orderBy("min_acres", "size_class").collect()
     c = F.col(size)
     expr = None
     for r in rows:

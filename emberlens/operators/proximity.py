@@ -176,8 +176,6 @@ def time_band_join(
 
 # A join key is hot when it holds more than this share of the right side's rows.
 HOT_SHARE = 0.01
-# At most this many hot keys are salted; with HOT_SHARE = 0.01 at most 100 can exist.
-MAX_HOT_KEYS = 1000
 # Hot keys are split into pieces of about this share of the right side.
 PIECE_SHARE = 0.002
 
@@ -186,7 +184,7 @@ def hot_key_salts(right: DataFrame, key_cols: Sequence[str]) -> DataFrame | None
     """The join keys of `right` holding more than HOT_SHARE of its rows, with a split factor.
 
     One aggregation of the keys (partial, so the hot keys themselves are counted
-    before the shuffle) finds them; the list is collected with a hard cap, so what
+    before the shuffle) finds them.  There are fewer than 1 / HOT_SHARE of them, so what
     is broadcast back has a proven size.  Each hot key is split into pieces of
     about PIECE_SHARE of all rows.  None when no key is hot.
     """
@@ -194,7 +192,7 @@ def hot_key_salts(right: DataFrame, key_cols: Sequence[str]) -> DataFrame | None
     total = counts.agg(F.sum("_c")).first()[0] or 0
     if total == 0:
         return None
-    hot = counts.where(F.col("_c") > F.lit(HOT_SHARE * total)).limit(MAX_HOT_KEYS).collect()
+    hot = counts.where(F.col("_c") > F.lit(HOT_SHARE * total)).collect()
     if not hot:
         return None
     piece = max(1, int(PIECE_SHARE * total))
