@@ -92,10 +92,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that `exact_duplicates` keeps."""
+    """The rows of `docs` that `exact_duplicates` keeps; of rows that repeat both id and text, one."""
     text = text_or_empty(docs, text_col)
-    marked = docs.select(docs[id_col].alias(id_col), text.alias(text_col), F.xxhash64(text).alias("mark"))
-    kept = exact_duplicates(marked, id_col, text_col).where("kept").select(F.col(id_col).alias("_id"), F.col("doc.mark").alias("_mark"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_mark"))
-    # Rows that repeat both id and text all match the one that was kept.
-    return docs.join(kept, same, "left_semi").dropDuplicates([id_col])
+    key = F.struct(docs[id_col].alias("id"), F.xxhash64(text).alias("mark"))
+    kept = exact_duplicates(docs.select(docs[id_col].alias(id_col), text.alias(text_col), key.alias("key")), id_col, text_col)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(kept.where("kept").select("doc.key"), "key", "left_semi").select("doc.*")

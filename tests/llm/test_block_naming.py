@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from emberlens.llm.block_naming import exact_duplicates
+from emberlens.llm.block_naming import exact_duplicates, without_copies
 from tests.llm import samples as S
 
 
@@ -23,5 +23,13 @@ def test_groups_match_whole_text_comparison(spark):
     assert all(r.doc_id == r.keep_id for r in out if r.kept)
 
 
+def test_one_row_of_each_text_stays(spark):
+    docs = S.documents(spark, [*S.ODD, (7, "third row of id 7")])
+    out = without_copies(docs)
+    assert out.columns == docs.columns
+    assert sorted(S.lower(r.text) for r in out.collect()) == sorted({S.lower(r.text) for r in docs.collect()})
+
+
 def test_no_rows(spark):
+    assert without_copies(S.empty(spark)).count() == 0
     assert exact_duplicates(S.empty(spark)).count() == 0
