@@ -8,7 +8,7 @@ rank, each at all its places, and only the pairs next to a merged one are looked
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 
@@ -173,8 +173,8 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", id
     return docs.withColumn(ids_col, encode(text_or_empty(docs, text_col)))
 
 
-def decoder(docs: DataFrame, ranks: dict[bytes, int]):
-    """A column function from token ids to the bytes they stand for."""
+def decoder(docs: DataFrame, ranks: dict[bytes, int]) -> Callable[[str], Column]:
+    """A column function from token ids to the bytes they stand for; null stands for none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
@@ -185,10 +185,11 @@ def decoder(docs: DataFrame, ranks: dict[bytes, int]):
         ends = np.cumsum([0, *map(len, tokens)])
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         data, at = gathered(np.frombuffer(b"".join(tokens), np.uint8), ends, flat)
-        rows = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        rows = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
         return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at[rows].astype(np.int32)), pa.py_buffer(data)])
 
-    return decode
+    # Applied to the encoder's result itself, the function would make Spark encode the text once more for it.
+    return lambda ids_col: decode(F.coalesce(F.col(ids_col), F.array().cast("array<int>")))
 
 
 def ids_digest(ids: Column) -> Column:
