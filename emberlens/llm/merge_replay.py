@@ -24,6 +24,8 @@ from emberlens.llm.columns import text_or_empty
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: An encoder forgets its known words when it holds this many.
 WORDS_KEPT = 600_000
+#: Merges are replayed over so many new words together; their index takes about 700 bytes a word.
+WORDS_AT_ONCE = 120_000
 #: Texts are split into words in parts of about so many characters, to bound the memory for the words.
 CHARACTERS_AT_ONCE = 2_000_000
 
@@ -139,20 +141,26 @@ class Encoder:
     def __call__(self, texts: Iterable[str]) -> pa.ListArray:
         if len(self.known) > WORDS_KEPT:
             self.forget()
-        old, numbers, lengths, part, size = len(self.known), [], [0], [], 0
+        old, parts, part, size = len(self.known), [], [], 0
         for text in chain(texts, [None]):
             if text is not None:
                 part.append(self.pattern.findall(text))
-                lengths.append(len(part[-1]))
                 size += len(text)
             if size >= CHARACTERS_AT_ONCE or text is None:
-                numbers.append(np.fromiter(map(self.known.__getitem__, chain.from_iterable(part)), np.int32))
+                numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(part)), np.int32)
+                parts.append((numbers, np.cumsum([0, *map(len, part)])))
                 part, size = [], 0
-        ids, counts = replay([w.encode() for w in islice(self.known, old, None)], self.merges)
-        self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
-        out, ends = gathered(self.ids, self.ends, np.concatenate(numbers))
-        return pa.ListArray.from_arrays(pa.array(ends[np.cumsum(lengths)], pa.int32()), pa.array(out))
+        new = islice(self.known, old, None)
+        while words := [w.encode() for w in islice(new, WORDS_AT_ONCE)]:
+            ids, counts = replay(words, self.merges)
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        found, sizes = [], [[0]]
+        for numbers, texts_at in parts:
+            ids, ends = gathered(self.ids, self.ends, numbers)
+            found.append(ids)
+            sizes.append(np.diff(ends[texts_at]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "token_ids", pattern: str = PATTERN) -> DataFrame:
@@ -179,14 +187,11 @@ def decoder(docs: DataFrame, ranks: dict[bytes, int]) -> Callable[[str], Column]
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokens = [b""] * (max(shared.value.values()) + 1)
-        for token, rank in shared.value.items():
-            tokens[rank] = token
-        ends = np.cumsum([0, *map(len, tokens)])
+        tokens = {rank: token for token, rank in shared.value.items()}
         flat = ids.flatten().to_numpy(zero_copy_only=False)
-        data, at = gathered(np.frombuffer(b"".join(tokens), np.uint8), ends, flat)
-        rows = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(at[rows].astype(np.int32)), pa.py_buffer(data)])
+        ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))
+        starts = [0, *ends[:-1]]
+        return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(starts, ends)], pa.binary())
 
     # Applied to the encoder's result itself, the function would make Spark encode the text once more for it.
     return lambda ids_col: decode(F.coalesce(F.col(ids_col), F.array().cast("array<int>")))
