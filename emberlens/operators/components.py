@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlens.session import settled
+
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -55,8 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     e = edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).where(F.col("a") != F.col("b")).distinct()
-    e = e.checkpoint()
+    e = e.transform(settled)
     while not _is_star(e):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e)).transform(settled)
     roots = e.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from emberlens.config import EARTH_RADIUS_MILES
 from emberlens.functions.geo import cell_of, cells_around, chord_for, haversine_miles, unit_vector
 from emberlens.functions.measures import present
+from emberlens.session import settled
 
 _CELL = ("_cx", "_cy", "_cz")
 
@@ -243,10 +244,10 @@ def nearest(
         best = cand.groupBy(left_id).agg(F.min(F.struct("distance_miles", "_rid")).alias("_b"))
         best = best.select(
             left_id, F.col("_b._rid").alias(right_id), F.col("_b.distance_miles").alias("distance_miles")
-        ).checkpoint()
+        ).transform(settled)
         settled.append(best)
         if i + 1 < len(radii):
-            pending = pending.join(best.select(left_id), left_id, "left_anti").checkpoint()
+            pending = pending.join(best.select(left_id), left_id, "left_anti").transform(settled)
             if pending.isEmpty():
                 break
     out = settled[0]

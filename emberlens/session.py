@@ -11,20 +11,32 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for durable job files, taken from `spark.checkpoint.dir`."""
+    """The shared folder for durable job files, taken from `spark.checkpoint.dir`.
+
+    It is the same for every application with that setting, so a job finds what earlier runs wrote.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="emberlens-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="emberlens-checkpoints-"))
+    # Spark's own checkpoints go to a new folder for each application, just below the one that was set.
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The rows of `df`, stored once in the shared checkpoint folder.
+
+    Later steps read the stored rows, so generated values stay as they are and a lost executor costs
+    no recomputation of what came before.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
