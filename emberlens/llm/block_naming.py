@@ -14,7 +14,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.columns import lower_ascii, settled, text_or_empty
+from emberlens.llm.columns import lower_ascii, text_or_empty
+from emberlens.session import settled
 
 BLOCK_BYTES = 4096
 

@@ -1,12 +1,10 @@
-"""Column expressions and small frame helpers that the text operators share."""
+"""Column expressions that the text operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.session import work_root
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Space and the control characters from tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -25,13 +23,3 @@ def lower_ascii(text: Column) -> Column:
 
 def text_or_empty(docs: DataFrame, text_col: str) -> Column:
     return F.coalesce(docs[text_col].cast("string"), F.lit(""))
-
-
-def settled(df: DataFrame) -> DataFrame:
-    """The rows of `df`, stored once in the shared checkpoint folder.
-
-    Later steps read the stored rows, so generated ids stay as they are and a lost executor costs
-    no recomputation of what came before.
-    """
-    work_root(df.sparkSession)
-    return df.checkpoint()

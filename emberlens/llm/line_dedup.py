@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.columns import BLANKS, lower_ascii, settled, text_or_empty
+from emberlens.llm.columns import BLANKS, lower_ascii, text_or_empty
+from emberlens.session import settled
 
 
 def line_hashes(text: Column) -> Column:

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlens.llm.columns import WORD, settled, text_or_empty
+from emberlens.llm.columns import WORD, text_or_empty
+from emberlens.session import settled
 
 MAX_COPIES = 3
 TOLERANCE = 1e-7
