@@ -3,7 +3,9 @@ alternative pairings and the sensitivity of the results to radius and window."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlens.config import DEFAULT, POLLUTANTS
@@ -255,11 +257,15 @@ FROM pairs GROUP BY reading_id"""
 def pairs_stratified_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """About a tenth of the pairs within each distance band, each row kept independently.
 
-    A Bernoulli sample with one probability keeps every band's share; the seed makes
-    the draw repeatable over the same input.
+    One probability for all rows keeps every band's share.  The draw is a hash of the seed, the pair and
+    the number of the copy, so it doesn't depend on how the rows are laid out, and repeated rows
+    are drawn independently.
     """
     pairs = inputs.pairs(spark, data_dir).withColumn("distance_category", distance_band("distance_miles"))
-    return pairs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    columns = pairs.columns
+    copy = F.row_number().over(Window.partitionBy("fire_id", "reading_id").orderBy("distance_miles", "day_offset"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "fire_id", "reading_id", copy), F.lit(1_000_000))
+    return pairs.withColumn("_draw", draw).where(F.col("_draw") < fraction * 1_000_000).select(columns)
 
 
 # Distance ring of the control readings, in miles: at least the first, below the second.
@@ -427,9 +433,9 @@ def fire_exposure_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fire counts for a county on a day when it started on that day or in the 7
     days before and lies within the study radius of a line the county's sites
-    reported that day (the pairs with day offset 0..7).  Every county-day of the
-    study lines appears, with 0 fires when none was near, so exposed and unexposed
-    days can be compared.  Lines are counted once however often they were
+    reported that day (the pairs with day offset 0..7).  Every county-day whose whole
+    preceding week lies in the study period appears, with 0 fires when none was near,
+    so exposed and unexposed days can be compared.  Lines are counted once however often they were
     delivered; the mean skips NULL NO2 values.
 
     Both sides are aggregates keyed by (state, county, day): the line side
@@ -438,7 +444,9 @@ def fire_exposure_days(spark: SparkSession, data_dir: str) -> DataFrame:
     a partial aggregate on (state, county, day, fire), so no hot county-day is ever
     gathered whole in one task.
     """
-    lines = distinct_lines(study_readings(inputs.readings(spark, data_dir), DEFAULT))
+    first, last = DEFAULT.period
+    covered = F.col("reading_date").between(first + timedelta(DEFAULT.days_after), last)
+    lines = distinct_lines(study_readings(inputs.readings(spark, data_dir), DEFAULT).where(covered))
     days = lines.groupBy("state", "county", "reading_date").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.avg("no2_aqi").alias("mean_no2_aqi"),
@@ -463,7 +471,7 @@ study_lines AS (
   SELECT DISTINCT ON (reading_id) reading_id, state, county, reading_date, no2_aqi
   FROM clean_readings
   WHERE co_aqi IS NOT NULL AND NOT isnan(co_aqi) AND so2_aqi IS NOT NULL AND NOT isnan(so2_aqi)
-    AND reading_date BETWEEN DATE '2014-04-25' AND DATE '2014-06-09'
+    AND reading_date BETWEEN DATE '2014-05-09' AND DATE '2014-06-02'
 ),
 days AS (
   SELECT state, county, reading_date, count(*) AS n_lines, avg(no2_aqi) AS mean_no2_aqi

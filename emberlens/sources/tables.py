@@ -69,9 +69,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write a partitioned Parquet table, replacing only the partitions present in `df`."""
+    """Write a partitioned Parquet table, replacing only the partitions present in `df`.
+
+    Rows are gathered by partition first, or every task would write a small file into each; Spark
+    splits a large partition over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

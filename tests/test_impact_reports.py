@@ -41,5 +41,9 @@ def test_stratified_sample_is_a_sub_multiset(spark, data_dir):
     n = sum(a.values())
     k = sum(b.values())
     assert abs(k - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 2
+    joins = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(joins)
+    spark.conf.set(joins, -1)
     again = Counter(map(tuple, R.pairs_stratified_sample(spark, data_dir).collect()))
+    spark.conf.set(joins, before)
     assert again == b
