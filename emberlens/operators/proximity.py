@@ -235,7 +235,7 @@ def nearest(
     sites = right.select(
         F.col(right_id).alias("_rid"), F.col(right_lat).alias("_rlat"), F.col(right_lon).alias("_rlon")
     ).where(present("_rlat") & present("_rlon"))
-    settled = []
+    found = []
     for i, miles in enumerate(radii):
         cand = near_pairs(
             pending, sites, miles=miles, left_lat=left_lat, left_lon=left_lon,
@@ -245,12 +245,12 @@ def nearest(
         best = best.select(
             left_id, F.col("_b._rid").alias(right_id), F.col("_b.distance_miles").alias("distance_miles")
         ).transform(settled)
-        settled.append(best)
+        found.append(best)
         if i + 1 < len(radii):
             pending = pending.join(best.select(left_id), left_id, "left_anti").transform(settled)
             if pending.isEmpty():
                 break
-    out = settled[0]
-    for part in settled[1:]:
+    out = found[0]
+    for part in found[1:]:
         out = out.unionByName(part)
     return out
