@@ -1,9 +1,10 @@
 """Near duplicates: documents whose sets of word n-grams overlap enough, by Jaccard similarity.
 
 Candidates come from an index of set parts.  N-grams are dealt into parts by hash, into so many that two
-similar sets must have several parts in common, whatever their other words.  Lists of the index name a
-document and the first in the list, never all pairs.  Documents that meet more than once form a family,
-and only families are compared.
+similar sets must have a part in common, whatever their other words.  Lists of the index name a
+document and the first in the list, never all pairs.  Documents that lists connect form a family, and
+only families are compared.  Unrelated documents that quote the same phrases can make a family large.  Its
+n-grams are then dealt anew: similar sets have a part in common again, while others seldom meet twice.
 
 A family is compared by set relations.  Sets stand in order of size, so those too large or too small are
 skipped as a block.  A set that is highly similar to an earlier one is filed under it, and the distances
@@ -23,7 +24,7 @@ from emberlens.llm.columns import text_or_empty
 from emberlens.session import settled
 from emberlens.operators.components import connected_components
 
-#: Documents of a family that one task compares at most with as many others.
+#: Documents of a family that one task compares at most with as many others; larger families are dealt anew.
 BLOCK_DOCS = 4000
 
 
@@ -48,8 +49,8 @@ def parts_of(size: int, percent: int) -> tuple[int, int]:
     return differ + (3 * differ + 19) // 20 + 1, differ
 
 
-def signatures(own: np.ndarray, percent: int) -> np.ndarray:
-    """The index keys of a set: a hash of each of its parts.
+def signatures(own: np.ndarray, percent: int, deal: int = 0) -> np.ndarray:
+    """The index keys of a set: a hash of each of its parts.  Similar sets share a key in every `deal`.
 
     Sizes are cut into intervals so that similar sets lie in the same or in neighbouring ones; a set is
     entered for its own interval and for the next.  Parts of few n-grams are common to unrelated sets, so
@@ -57,6 +58,7 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     """
     if not len(own):
         return np.empty(0, np.int64)
+    own = arrays.mixed(own + np.uint64(deal)) if deal else own
     low, level = 1, 0
     while (high := low * 100 // percent) < len(own):
         low, level = high + 1, level + 1
@@ -117,6 +119,35 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def families_of(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """The `component` of each `node` of `rows` (node, text) that may be similar to another; similar ones share it."""
+
+    def connected(members: DataFrame, deal: int) -> DataFrame:
+        @F.arrow_udf("array<long>")
+        def index_keys(texts: pa.Array) -> pa.Array:
+            found = [signatures(s, percent, deal) for s in shingle_sets(texts, words)]
+            return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+
+        index = members.select("node", "family", F.explode(index_keys("text")).alias("key"))
+        met = index.withColumn("first", F.min("node").over(Window.partitionBy("family", "key"))).where("node != first")
+        return settled(connected_components(settled(met.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())))
+
+    def by_size(families: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        large = settled(families.groupBy("component").count().where(F.col("count") > BLOCK_DOCS).select(F.col("component").alias("family")))
+        inside = families.join(large, F.col("component") == F.col("family"), "left_semi")
+        return families.join(large, F.col("component") == F.col("family"), "left_anti"), inside, inside.count()
+
+    done, crowd, size = by_size(connected(rows.withColumn("family", F.lit(0).cast("long")), 0))
+    deal, before = 1, None
+    # Families of documents that are truly alike stay as large as they are.
+    while size and (before is None or size < 0.9 * before):
+        members = rows.join(crowd.select(F.col("node").alias("member"), F.col("component").alias("family")), F.col("node") == F.col("member"))
+        before = size
+        small, crowd, size = by_size(connected(members, deal))
+        done, deal = done.unionByName(small), deal + 1
+    return done.unionByName(crowd)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
     """One row per row of `docs`: its id, a checksum `mark` of its text, `n_shingles` and `component_id`.
 
@@ -127,20 +158,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = text_or_empty(docs, text_col)
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(text).alias("mark"), text.alias("text")).withColumn("node", F.xxhash64("id", "mark"))
 
-    @F.arrow_udf("array<long>")
-    def index_keys(texts: pa.Array) -> pa.Array:
-        found = [signatures(s, percent) for s in shingle_sets(texts, words)]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
-
     @F.arrow_udf("long")
     def set_size(texts: pa.Array) -> pa.Array:
         return pa.array([len(s) for s in shingle_sets(texts, words)], pa.int64())
 
-    index = rows.select("node", F.explode(index_keys("text")).alias("key"))
-    met = index.withColumn("first", F.min("node").over(Window.partitionBy("key"))).where("node != first")
-    # Unrelated documents that quote the same passage may meet once; similar ones have several parts in common.
-    meetings = settled(met.groupBy("node", "first").count().where("count > 1").select(F.col("node").alias("a"), F.col("first").alias("b")))
-    families = connected_components(meetings)
+    families = families_of(rows.select("node", "text"), words, percent)
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     families = settled(families.join(blocks, "component").withColumnRenamed("node", "member"))
     mine = F.pmod("node", F.col("blocks")).cast("int")
