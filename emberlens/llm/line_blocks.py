@@ -2,7 +2,7 @@
 
 A page is read as lines, one for each block of text.  The lengths of neighbouring lines are summed in a
 sliding window.  Where the sums surge, an article begins; where they dive, it ends; what stands between
-is kept whole.  Parts that are never article text, such as menus and scripts, and text inside links add
+is kept whole.  An article may have several such parts.  Parts that are never article text, such as menus and scripts, and text inside links add
 nothing to the sums.
 """
 
@@ -113,24 +113,22 @@ def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
     if any(inside and plain for _, plain, inside in lines):
         lines = [(text if inside else "", plain if inside else 0, inside) for text, plain, inside in lines]
         surge = 1
+    # Tags between two blocks leave lines without text, which say nothing about where an article ends.
+    lines = [line for line in lines if line[0]]
     sizes = [plain for _, plain, _ in lines]
     sums = [sum(sizes[i : i + window]) for i in range(len(sizes))]
-    best, most, start = (0, 0), 0, None
-    spans = []
+    start, spans = None, []
     for i, total in enumerate([*sums, 0]):
         if start is None and total >= surge:
             start = i
         elif start is not None and total == 0:
             spans.append((start, i))
             start = None
-    if surge == 1:
-        return "\n\n".join(text for a, b in spans for text, _, _ in lines[a:b] if text)
-    for a, b in spans or [(0, len(lines))]:
-        if (size := sum(sizes[a:b])) > most:
-            best, most = (a, b), size
-    # The first window may reach back over lines of links alone.
-    start = next((i for i in range(*best) if sizes[i]), best[0])
-    return "\n\n".join(text for text, _, _ in lines[start : best[1]] if text)
+    if not spans and any(sizes):
+        spans = [(0, len(lines))]
+    # The first window of a part may reach back over lines of links alone.
+    spans = [(next(i for i in range(a, b) if sizes[i]), b) for a, b in spans]
+    return "\n\n".join(text for a, b in spans for text, _, _ in lines[a:b])
 
 
 @pandas_udf(T.StringType())
