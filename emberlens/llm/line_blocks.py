@@ -3,7 +3,7 @@
 A page is read as lines, one for each block of text.  The lengths of neighbouring lines are summed in a
 sliding window.  Where the sums surge, an article begins; where they dive, it ends; what stands between
 is kept whole.  An article may have several such parts.  Parts that are never article text, such as menus and scripts, and text inside links add
-nothing to the sums.
+nothing to the sums.  An article that the page marks needs no search: all its text is kept, links too.
 """
 
 from __future__ import annotations
@@ -110,9 +110,8 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """The article's blocks in page order, two line feeds between them; empty if the page has none."""
     lines = lines_of(html)
-    if any(inside and plain for _, plain, inside in lines):
-        lines = [(text if inside else "", plain if inside else 0, inside) for text, plain, inside in lines]
-        surge = 1
+    if marked := [text for text, _, inside in lines if inside and text]:
+        return "\n\n".join(marked)
     # Tags between two blocks leave lines without text, which say nothing about where an article ends.
     lines = [line for line in lines if line[0]]
     sizes = [plain for _, plain, _ in lines]
