@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm import block_naming, kneser_ney, line_blocks, line_dedup, merge_replay, mixing, secret_grammar, set_join, shard_tree, suffix_tree
+from emberlens.llm import block_naming, kneser_ney, line_blocks, line_dedup, merge_replay, mixing, repeated_text, secret_grammar, set_join, shard_tree, suffix_tree
 from emberlens.sources.tables import read_parquet
 
 
@@ -94,3 +94,9 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the first of the near duplicates that it belongs to."""
     rows = set_join.near_duplicates(documents(spark, sf_dir).select("doc_id", "text"))
     return rows.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove all passages of 400 bytes or more that the documents hold more than once; the digest is of what is left."""
+    rows = repeated_text.without_repeats(documents(spark, sf_dir).select("doc_id", "text"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
