@@ -174,7 +174,8 @@ def fire_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.merge_revisions(inputs.fires(spark, data_dir), inputs.updates(spark, data_dir))
 
 
-def _merge_sql(cut: str = "") -> str:
+def merge_sql(cut: str = "") -> str:
+    """SQL: the registry after the revisions that the condition `cut` lets through."""
     cols = ("fire_size", "fire_size_class", "cont_date", "cont_doy", "fire_name")
     sets = ",\n         ".join(
         f"arg_max({c}, (epoch_us(revised_at), update_id)) FILTER (WHERE {c} IS NOT NULL AND after_delete) AS s_{c}"
@@ -205,7 +206,7 @@ FROM wildfires w LEFT JOIN state s USING (fire_id)
 WHERE s.last_action IS DISTINCT FROM 'delete'"""
 
 
-FIRE_UPDATES_MERGE_SQL = _merge_sql()
+FIRE_UPDATES_MERGE_SQL = merge_sql()
 
 # The as-of instant of the registry snapshot.
 SNAPSHOT_AT = dt.datetime(2014, 7, 1, tzinfo=dt.timezone.utc)
@@ -217,7 +218,7 @@ def fire_asof_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.merge_revisions(inputs.fires(spark, data_dir), inputs.updates(spark, data_dir), as_of=cut)
 
 
-FIRE_ASOF_SNAPSHOT_SQL = _merge_sql(" AND revised_at <= TIMESTAMPTZ '2014-07-01 00:00:00+00'")
+FIRE_ASOF_SNAPSHOT_SQL = merge_sql(" AND revised_at <= TIMESTAMPTZ '2014-07-01 00:00:00+00'")
 
 
 def fire_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,16 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "aq_readings")
 
 
+def border_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fires near a state line, in the form of the fire registry."""
+    return read_table(spark, data_dir, "border_fires")
+
+
+def border_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading lines from both sides of those state lines, in the form of the reading feed."""
+    return read_table(spark, data_dir, "border_readings")
+
+
 def sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monitor_sites")
 

@@ -53,6 +53,8 @@ TABLES = {
     "fire_updates": FIRE_UPDATES,
     "state_codes": STATE_CODES,
     "size_classes": SIZE_CLASSES,
+    "border_fires": WILDFIRES,
+    "border_readings": AQ_READINGS,
 }
 
 # Fire columns carried into every pair, in output order.

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("wildfires", "aq_readings", "monitor_sites", "fire_updates", "state_codes", "size_classes")
+TABLES = ("wildfires", "aq_readings", "monitor_sites", "fire_updates", "state_codes", "size_classes", "border_fires", "border_readings")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
