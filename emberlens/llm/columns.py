@@ -23,3 +23,11 @@ def lower_ascii(text: Column) -> Column:
 
 def text_or_empty(docs: DataFrame, text_col: str) -> Column:
     return F.coalesce(docs[text_col].cast("string"), F.lit(""))
+
+
+def only(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of `docs` whose id and text checksum are in `kept` (id, mark), whatever their columns are called."""
+    mark = F.xxhash64(text_or_empty(docs, text_col))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[id_col].alias("id"), mark.alias("mark"))
+    same = rows["id"].eqNullSafe(kept["id"]) & (rows["mark"] == kept["mark"])
+    return rows.join(kept, same, "left_semi").select("doc.*")

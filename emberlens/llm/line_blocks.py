@@ -31,15 +31,18 @@ LINES = set(
 ASIDE = set("aside button dialog footer form head iframe menu nav noscript object select svg template".split())
 # Elements whose content is not markup; it ends at the first closing tag.
 RAW = set("script style textarea title xmp".split())
-# Words in a class, id or role that mark such content.
+# A class, id or role that is, or ends in, one of these words marks such content; `has-sidebar` and `share-price` don't.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
+    r"(?:^|\s)(?:(?!(?:has|is|no|with|without)[-_])[a-z0-9]+[-_])*?"
+    r"(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|search|share|"
-    r"sharing|sidebar|skip|social|sponsored|sponsor|subscribe|toolbar|widget)(?:$|[\s_-])", re.I,
+    r"sharing|sidebar|skip|social|sponsored|sponsor|subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|bar|block|box|buttons?|container|content|form|inner|items?|links?|list|section|slot|thread|wrapper|[0-9]+))*(?=\s|$)", re.I,
 )
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
+# A tag ends where the next one opens, and nothing is tried twice, so that broken markup takes no longer than other text.
+TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*+"|'[^']*+'|[^<>"'])*+)>""", re.S)
 
 
 def tags(html: str) -> list[tuple[int, int, str, str, str]]:

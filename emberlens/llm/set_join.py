@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.llm import arrays
-from emberlens.llm.columns import text_or_empty
+from emberlens.llm.columns import only, text_or_empty
 from emberlens.session import settled
 from emberlens.operators.components import connected_components
 
@@ -184,7 +184,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` without near duplicates: of each component the document with the smallest id stays."""
+    """The rows of `docs` without near duplicates: of each component the document with the smallest id stays.
+
+    Texts without words are near duplicates of nothing and stay; so do rows that repeat the id and text of one that stays.
+    """
     stays = near_duplicates(docs, id_col, text_col, words, percent).where(F.col("id").eqNullSafe(F.col("component_id")))
-    stays = stays.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"))
-    return docs.join(stays, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text_or_empty(docs, text_col)) == F.col("_mark")), "left_semi")
+    return only(docs, stays.select("id", "mark"), id_col, text_col)
