@@ -11,8 +11,9 @@ from emberlens.functions.dates import parse_iso_date
 from emberlens.operators import fires as FR
 from emberlens.operators import revisions as RV
 from emberlens.operators.cleaning import fire_quarantine as quarantine_fires
-from emberlens.operators.cleaning import normalise_fire_states
+from emberlens.operators.cleaning import normalise_fire_states, reason_counts
 from emberlens.operators.proximity import nearest
+from emberlens.operators.publish import publish_csv
 from emberlens.plans import inputs
 from emberlens.plans.sql_parts import CLEAN_FIRES_CTE, ISO_DATE_SQL, haversine, present
 from emberlens.session import job_dir
@@ -28,10 +29,15 @@ CLEAN_FIRES_SQL = f"WITH {CLEAN_FIRES_CTE}\nSELECT * FROM clean_fires"
 
 
 def fire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing fire records with the first check each fails, written to a quarantine table."""
+    """Failing fire records with the first check each fails, written to a quarantine table.
+
+    The rows of each reason are counted in a CSV report.
+    """
     path = job_dir(spark, "fire_quarantine", data_dir)
     write_parquet(quarantine_fires(inputs.fires(spark, data_dir), inputs.state_codes(spark, data_dir)), path)
-    return read_parquet(spark, path)
+    rejected = read_parquet(spark, path)
+    publish_csv(reason_counts(rejected), job_dir(spark, "fire_quarantine_counts", data_dir), "reasons", single_file=True)
+    return rejected
 
 
 FIRE_QUARANTINE_SQL = f"""

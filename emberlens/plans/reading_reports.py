@@ -9,6 +9,7 @@ from emberlens.operators import readings as R
 from emberlens.operators.cleaning import clean_readings as clean_reading_lines
 from emberlens.operators.cleaning import distinct_lines, reason_counts
 from emberlens.operators.cleaning import reading_quarantine as quarantine_lines
+from emberlens.operators.publish import publish_csv
 from emberlens.plans import inputs
 from emberlens.plans.sql_parts import CLEAN_READINGS_CTE, READING_DATE_SQL, haversine, present
 from emberlens.session import job_dir
@@ -47,10 +48,15 @@ CLEAN_READINGS_SQL = f"WITH {CLEAN_READINGS_CTE}\nSELECT * FROM clean_readings"
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected reading lines with the first check each fails, written to a quarantine table."""
+    """Rejected reading lines with the first check each fails, written to a quarantine table.
+
+    The rows of each reason are counted in a CSV report.
+    """
     path = job_dir(spark, "reading_quarantine", data_dir)
     write_parquet(quarantine_lines(inputs.readings(spark, data_dir)), path)
-    return read_parquet(spark, path)
+    rejected = read_parquet(spark, path)
+    publish_csv(reason_counts(rejected), job_dir(spark, "reading_quarantine_counts", data_dir), "reasons", single_file=True)
+    return rejected
 
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:
