@@ -13,7 +13,8 @@ from emberlens.plans import follow_up as P
 from emberlens.plans import inputs
 from tests.oracle import assert_same, duck
 
-NAMES = ["study_restatement", "placebo_start_test", "state_border_effect", "dashboard_extract", "pollution_episodes"]
+NAMES = ["study_restatement", "placebo_start_test", "state_border_effect", "dashboard_extract", "pollution_episodes", "fire_day_exclusion",
+         "burn_phase_impact"]
 
 
 @pytest.mark.parametrize("name", NAMES)
