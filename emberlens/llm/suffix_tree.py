@@ -3,7 +3,8 @@
 The tree predicts each character from the longest context it holds.  A context is held if it is frequent
 and if what follows it differs significantly from what follows the next shorter context.  Distributions
 are smoothed by those of the shorter contexts, so every text has a probability.  A word's probability
-is mixed from that of its characters in the tree and its own share of all words.
+is mixed from that of its characters in the tree and its own share of all words.  Words that training hasn't
+seen have only the former, so the probabilities of all texts add up to 1 at most.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from emberlens.session import settled
 
 #: The longest context, in bytes.
 DEPTH = 5
-#: A context has at least this share of all characters before it, so no length has more than 2^18 contexts.
+#: A context stands before at least this share of all characters, so no length has more than 2^18 contexts.
+#: Every task holds the whole tree, which therefore needs a bound; the counts of words stay on the executors and have none.
 LEAST_SHARE = 2.0**-18
 #: How far the likelihood ratio must exceed its mean, in standard deviations.
 DIVERGENCE = 3.0
 #: How much of a word's probability comes from its characters in the tree; the rest is its own share of all words.
-SPELLED = 0.3
-#: Half a count for each word that training may not have seen, as a share of all words.
-UNSEEN = 0.1
+SPELLED = 0.8
+LOG2_10 = math.log2(10)
 #: Texts are scored in groups of about so many bytes.
 GROUP_BYTES = 16_000_000
 
@@ -121,8 +122,10 @@ def scored(docs: DataFrame, held_out_col: str, id_col: str = "doc_id", text_col:
             starts = np.append(0, ends[:-1])
             starts[np.searchsorted(ends, edges[:, -2] + 1, "right")] = edges[:, -2] + 1
             own.append(sums[ends] - sums[starts])
-        whole = (n + 0.5) / (1 + UNSEEN) / max(tokens, 1)
-        score = np.log10(SPELLED * 10 ** np.concatenate(own) + (1 - SPELLED) * whole)
+        # In logarithms, as the characters of a very long word have a probability below any float.
+        spelled = np.concatenate(own) + math.log10(SPELLED if tokens else 1)
+        whole = np.log10((1 - SPELLED) * n / max(tokens, 1), out=np.full(len(n), -np.inf), where=n > 0)
+        score = np.logaddexp2(spelled * LOG2_10, whole * LOG2_10) / LOG2_10
         first = np.arange(len(table)) == 0  # what the whole group adds to the totals stands on one row
         return pa.Table.from_arrays([
             table["id"], table["held_out"], pa.array(counts), pa.array(per_text((n > 0).astype(np.int64))), pa.array(per_text(np.log10(n + 0.5))),
