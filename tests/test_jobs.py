@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from emberlens.operators import incremental
+from emberlens.operators.impact import build_pairs
 from emberlens.operators.incremental import upsert_pairs
 from emberlens.plans import inputs, jobs
 from emberlens.schemas import PAIRS
@@ -108,6 +110,46 @@ def test_incremental_upsert_resumes_after_stop(spark, odd_dir):
     assert again.count() == final.count()
 
 
+def test_incremental_upsert_notices_changed_input_and_late_lines(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="emberlens-feed-")
+    feed, table = os.path.join(root, "feed"), os.path.join(root, "table")
+    fires, all_lines = inputs.fires(spark, odd_dir), inputs.readings(spark, odd_dir)
+    keys = lambda df: sorted((r.fire_id, r.reading_id) for r in df.select("fire_id", "reading_id").collect())
+    want = lambda rows: keys(build_pairs(fires, rows).dropDuplicates(["fire_id", "reading_id"]))
+
+    def merged():
+        return upsert_pairs(spark, fires, spark.read.schema(all_lines.schema).parquet(feed), table)
+
+    half = F.col("reading_id") % 2 == 0
+    all_lines.where(half).write.parquet(feed)
+    first = merged()
+    even = keys(first)
+    assert even == want(all_lines.where(half))
+    # More lines of days that were merged before arrive in new files.
+    all_lines.where(~half).write.mode("append").parquet(feed)
+    assert keys(merged()) == want(all_lines)
+    assert keys(first) == even  # a result in use stays as it was
+    all_lines.where(~half).write.mode("overwrite").parquet(feed)
+    assert keys(merged()) == want(all_lines.where(~half))
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, odd_dir, monkeypatch):
+    table = tempfile.mkdtemp(prefix="emberlens-upsert-")
+    fires, readings = inputs.fires(spark, odd_dir), inputs.readings(spark, odd_dir)
+    upsert_pairs(spark, fires, readings, table, batches_per_job=200, max_jobs=2)
+    before = incremental.current_state(spark, table)
+
+    def stop(*args):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_write_state", stop)
+        with pytest.raises(RuntimeError):
+            upsert_pairs(spark, fires, readings, table)
+    assert incremental.current_state(spark, table) == before
+    assert_same(upsert_pairs(spark, fires, readings, table), duck(odd_dir), jobs.PAIRS_INCREMENTAL_UPSERT_SQL)
+
+
 def test_analyze_from_stored_pairs_matches_lazy_jobs(spark, data_dir):
     from emberlens.operators.cleaning import fire_quarantine, reason_counts
     from emberlens.operators.impact import analyze
