@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,13 @@ def clean_readings(readings: DataFrame, config: StudyConfig = DEFAULT, keep: tup
     return with_reading_date(out).select(*READING_COLUMNS, *extra)
 
 
-def distinct_lines(readings: DataFrame) -> DataFrame:
-    """One row per `reading_id`; lines sharing an id are identical copies."""
+def distinct_lines(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """One row per `reading_id`; lines sharing an id are identical copies.
+
+    Name the `columns` that are needed, if not all: those few are then made distinct by hash, without a sort.
+    """
+    if columns:
+        return readings.select("reading_id", *columns).distinct()
     return readings.dropDuplicates(["reading_id"])
 
 

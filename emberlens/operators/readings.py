@@ -297,7 +297,3 @@ def site_mismatches(lines: DataFrame, sites: DataFrame, moved_miles: float = 0.1
     return out.where(F.col("state_differs") | F.col("county_differs") | F.col("moved")).select(
         "reading_id", "site_id", "state_differs", "county_differs", "moved", "distance_miles"
     )
-
-
-def partition_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))

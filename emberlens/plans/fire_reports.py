@@ -13,7 +13,7 @@ from emberlens.operators import revisions as RV
 from emberlens.operators.cleaning import fire_quarantine as quarantine_fires
 from emberlens.operators.cleaning import normalise_fire_states, reason_counts
 from emberlens.operators.proximity import nearest
-from emberlens.operators.publish import publish_csv
+from emberlens.operators.publish import publish_csv, publish_table
 from emberlens.plans import inputs
 from emberlens.plans.sql_parts import CLEAN_FIRES_CTE, ISO_DATE_SQL, haversine, present
 from emberlens.session import job_dir
@@ -176,8 +176,13 @@ FROM wildfires w LEFT JOIN monitor_sites s ON true WHERE w.latitude IS NOT NULL
 
 
 def fire_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after applying the revision feed as an upsert; withdrawn fires removed."""
-    return RV.merge_revisions(inputs.fires(spark, data_dir), inputs.updates(spark, data_dir))
+    """The registry after applying the revision feed as an upsert; withdrawn fires removed.
+
+    The merged registry is written as a table.  Each merge starts from the original records and writes a new
+    folder, so repeating one changes nothing and a stopped one leaves the table before it in place.
+    """
+    merged = RV.merge_revisions(inputs.fires(spark, data_dir), inputs.updates(spark, data_dir))
+    return publish_table(merged, job_dir(spark, "merged_fires", data_dir), "fires")
 
 
 def merge_sql(cut: str = "") -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.config import DEFAULT, StudyConfig
@@ -63,7 +65,7 @@ def dated_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_lines(df.where(df["reading_date"].isNotNull()))
 
 
-def clean_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned study-state lines with a non-NULL date, one per reading_id."""
+def clean_distinct_lines(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Cleaned study-state lines with a non-NULL date, one per reading_id; all columns, or those named."""
     df = clean_readings(readings(spark, data_dir))
-    return distinct_lines(df.where(df["reading_date"].isNotNull()))
+    return distinct_lines(df.where(df["reading_date"].isNotNull()), columns)

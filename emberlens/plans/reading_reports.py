@@ -230,9 +230,12 @@ SELECT state, month, count(*) AS n_lines, count(*) FILTER (WHERE lateness > 2) A
 FROM late GROUP BY ALL"""
 
 
+TREND_COLUMNS = ("site_id", "reading_date", "state", *(f"{p}_aqi" for p in POLLUTANTS))
+
+
 def reading_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily air-quality trend per state."""
-    return R.daily_trend(inputs.clean_distinct_lines(spark, data_dir))
+    return R.daily_trend(inputs.clean_distinct_lines(spark, data_dir, TREND_COLUMNS))
 
 
 READING_DAILY_TREND_SQL = f"""WITH {CLEAN_DISTINCT_CTE}
@@ -243,7 +246,7 @@ FROM clean_distinct GROUP BY reading_date, state"""
 
 def reading_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly air-quality trend per county."""
-    return R.monthly_trend(inputs.clean_distinct_lines(spark, data_dir))
+    return R.monthly_trend(inputs.clean_distinct_lines(spark, data_dir, (*TREND_COLUMNS, "county")))
 
 
 READING_MONTHLY_TREND_SQL = f"""WITH {CLEAN_DISTINCT_CTE}
@@ -256,7 +259,7 @@ FROM clean_distinct GROUP BY ALL"""
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading counts and NO2 / CO AQI per county, per state and overall."""
-    return R.region_rollup(inputs.clean_distinct_lines(spark, data_dir))
+    return R.region_rollup(inputs.clean_distinct_lines(spark, data_dir, ("state", "county", "no2_aqi", "co_aqi")))
 
 
 _ROLLUP_STATS = (

@@ -27,6 +27,11 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+DAMAGED_ROW = "damaged_row"
+# What the CSV reader takes for a missing value.  Missing values are written as nothing at all, and an
+# unquoted nothing is always missing, so this only has to be something that no text is.
+NO_TEXT = "\x00missing\x00"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -43,13 +48,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; with `schema=None` the types are inferred."""
-    reader = spark.read.options(**CSV_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = True) -> DataFrame:
+    """Read CSV with a header; with `schema=None` the types are inferred.
+
+    Texts may hold line breaks, so each file is read by one task.  For large files whose texts hold none,
+    `multiline=False` lets Spark split them.  A quoted empty text stays empty; nothing between two commas is
+    NULL.  If the schema has a text column `damaged_row`, it takes the source of each row that has the wrong
+    number of values or a value of another type; it is NULL in sound rows.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline, nullValue=NO_TEXT, columnNameOfCorruptRecord=DAMAGED_ROW)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType, id_column: str, multiline: bool = True) -> DataFrame:
+    """Read a CSV whose header names the schema's columns in its own way and order.
+
+    Upper case and blanks in names don't count (`CO AQI` is `co_aqi`), and a first column without a name is the
+    `id_column`.  Columns that the file lacks are NULL; others are left out.  `damaged_row` is added, as in `read_csv`.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    header = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(path).columns
+    names = [id_column if name == "_c0" else name.strip().lower().replace(" ", "_") for name in header]
+    fields = [T.StructField(name, types.get(name, T.StringType())) for name in [*names, DAMAGED_ROW]]
+    rows = read_csv(spark, path, T.StructType(fields), multiline)
+    return rows.select(*[F.col(c) if c in names else F.lit(None).cast(t).alias(c) for c, t in types.items()], DAMAGED_ROW)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write Parquet, replacing earlier output unless another mode is asked for."""
     writer = df.write.mode(mode)

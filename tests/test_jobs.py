@@ -8,8 +8,9 @@ from emberlens.operators import incremental
 from emberlens.operators.impact import build_pairs
 from emberlens.operators.incremental import upsert_pairs
 from emberlens.plans import inputs, jobs
+from emberlens.plans.sql_parts import STUDY_CTES
 from emberlens.schemas import PAIRS
-from emberlens.sources.tables import load_table, read_csv, write_csv
+from emberlens.sources.tables import load_table, read_csv, read_exported_csv, write_csv
 from tests.oracle import assert_same, duck
 
 
@@ -45,6 +46,19 @@ def test_impact_study_run_counts(spark, request, which):
     assert_same(jobs.impact_study_run(spark, d), duck(d), jobs.IMPACT_STUDY_RUN_SQL)
 
 
+def test_study_from_csv_exports_gives_the_same_pairs(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="emberlens-exports-")
+    fires, readings = inputs.fires(spark, odd_dir), inputs.readings(spark, odd_dir)
+    write_csv(fires.withColumnsRenamed({c: c.upper() for c in fires.columns}), f"{folder}/fires")
+    write_csv(readings.drop("received_at").withColumnsRenamed({"date_local": "Date Local", "co_aqi": "CO AQI"}), f"{folder}/readings")
+    with open(f"{folder}/fires/part-made-up.csv", "w") as f:  # a damaged row made up for the test
+        f.write(",".join(c.upper() for c in fires.columns) + "\n1,2,too short\n")
+    counts = {r.output_name: r.row_count for r in jobs.run_study_from_csv(spark, f"{folder}/fires", f"{folder}/readings", f"{folder}/out").collect()}
+    assert counts["damaged_fires"] == 1 and counts["damaged_readings"] == 0
+    pairs = spark.read.parquet(jobs.study_outputs(spark, f"{folder}/out")["pairs"])
+    assert_same(pairs, duck(odd_dir), f"{STUDY_CTES} SELECT * FROM pairs")
+
+
 def test_study_run_publishes_all_or_nothing(spark, data_dir):
     out = tempfile.mkdtemp(prefix="emberlens-runs-")
     fires, readings = inputs.fires(spark, data_dir), inputs.readings(spark, data_dir)
@@ -73,6 +87,23 @@ def test_csv_round_trip_keeps_text(spark):
     assert [tuple(r) for r in back] == rows
 
 
+def test_csv_keeps_line_breaks_and_empty_texts_and_reports_damage(spark):
+    folder = tempfile.mkdtemp(prefix="emberlens-csv-")
+    # names made up for the test
+    rows = [(1, "two\nlines", 1.5), (2, "", None), (3, None, 0.0), (4, 'a "quoted", one', -1.0), (None, "\\N", 2.0), (6, 'ends with "\n', 3.0)]
+    df = spark.createDataFrame(rows, "id int, name string, size double")
+    write_csv(df, os.path.join(folder, "out"), single_file=True)
+    assert sorted(map(repr, map(tuple, read_csv(spark, os.path.join(folder, "out"), schema=df.schema).collect()))) == sorted(map(repr, rows))
+    # a registry export made up for the test: one row lacks a value, one has text for a number
+    path = os.path.join(folder, "fires.csv")
+    with open(path, "w") as f:
+        f.write(',FIRE NAME,Fire_Size,REMARK\n1,"Pine\nCreek",2.5,x\n2,short\n3,Oak,large,y\n4,"",,z\n')
+    schema = spark.createDataFrame([], "fire_id long, fire_name string, fire_size double, county string").schema
+    found = {r.fire_id: r for r in read_exported_csv(spark, path, schema, "fire_id").collect()}
+    assert found[1][1:] == ("Pine\nCreek", 2.5, None, None) and found[4][1:] == ("", None, None, None)
+    assert found[2].damaged_row == "2,short" and found[3].damaged_row == "3,Oak,large,y"
+
+
 @pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
 def test_partitioned_write(spark, request, which):
     d = request.getfixturevalue(which)
