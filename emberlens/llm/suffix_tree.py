@@ -32,7 +32,7 @@ DIVERGENCE = 3.0
 SPELLED = 0.8
 LOG2_10 = math.log2(10)
 #: Texts are scored in groups of about so many bytes.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
 
 
 def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
