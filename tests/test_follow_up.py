@@ -10,11 +10,14 @@ from emberlens.operators import exposure as X
 from emberlens.operators.dashboard import extract, view
 from emberlens.operators.impact import build_pairs
 from emberlens.plans import follow_up as P
+from emberlens.operators.publish import new_run_dir, published_run
+from emberlens.operators.releases import release_changes, revised_pairs
 from emberlens.plans import inputs
+from emberlens.session import job_dir
 from tests.oracle import assert_same, duck
 
 NAMES = ["study_restatement", "placebo_start_test", "state_border_effect", "dashboard_extract", "pollution_episodes", "fire_day_exclusion",
-         "burn_phase_impact"]
+         "burn_phase_impact", "pairs_release_changes"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -32,6 +35,30 @@ def test_dashboard_filters_give_the_means_of_the_pairs(spark, odd_dir):
     assert got == {r[0]: (r[1], pytest.approx(r[2])) for r in want.collect()} and got
 
 
+def test_changes_between_releases(spark):
+    nan = float("nan")
+    old = [(1, "A", 1.0, "B"), (1, "A", 1.0, "B"), (2, None, nan, "B"), (3, "C", 2.0, None), (4, "D", 0.0, "A")]
+    pairs = spark.createDataFrame([(*r, 7) for r in old], "fire_id long, fire_name string, fire_size double, fire_size_class string, reading_id int")
+    registry = [(1, "A ", 1.0, "B"), (2, None, nan, "B"), (4, "D", None, "A"), (5, "new", 1.0, "A")]
+    after = revised_pairs(pairs, spark.createDataFrame(registry, "fire_id long, fire_name string, fire_size double, fire_size_class string"))
+    assert after.columns == pairs.columns and after.count() == 4
+    assert sorted(tuple(r) for r in release_changes(pairs, after).collect()) == [
+        (1, "revised", 2, "A", "A ", 1.0, 1.0, "B", "B"), (3, "withdrawn", 1, "C", None, 2.0, None, None, None), (4, "revised", 1, "D", "D", 0.0, None, "A", "A"),
+    ]
+    assert release_changes(pairs.limit(0), after).count() == 0
+
+
+def test_releases_stay_readable_and_a_stopped_run_is_not_seen(spark, data_dir):
+    out = job_dir(spark, "pairs_releases", data_dir)
+    changes = P.pairs_release_changes(spark, data_dir)
+    run = published_run(spark, out)
+    spark.range(3).write.parquet(f"{new_run_dir(out)[1]}/pairs")  # a run that stopped before its manifest
+    assert published_run(spark, out) == run
+    again = P.pairs_release_changes(spark, data_dir)
+    assert published_run(spark, out) > run and spark.read.parquet(f"{run}/pairs").count() > 0
+    assert sorted(changes.collect()) == sorted(again.collect())
+
+
 def test_a_months_long_episode_meets_each_fire_once(spark):
     first = dt.date(2014, 1, 1)
     days = spark.createDataFrame([(1, first + dt.timedelta(2 * k), 60.0) for k in range(100)], "site_id long, reading_date date, aqi double")
