@@ -3,8 +3,8 @@
 All places of a repeated string have to meet in one array, whatever documents they stand in.  So each
 string of `length` bytes has an anchor: of its runs of 16 bytes, the one with the smallest hash.  Equal
 strings have equal anchors.  Neighbouring strings with the same anchor make up a passage, passages are dealt
-into shards by their anchors, and those whose anchor is found only once need no array at all.  Equal passages are
-sorted once, however many there are.
+into shards by their anchors.  Equal passages count as one, however many there are, and all their strings
+occur elsewhere.  So an array is needed only where a passage that occurs once shares its anchor with others.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ SPANS = "anchor long, content long, spans array<struct<first:int,last:int>>"
 
 
 def sorted_shard(length: int):
-    """Find, in a shard's different passages, where strings begin that also begin elsewhere."""
+    """Find, in a shard's different passages, where strings begin that also begin elsewhere; for those that occur once."""
 
     def repeated(table: pa.Table) -> pa.Table:
         # Rows that repeat a document have brought its passages more than once.
@@ -104,11 +104,10 @@ def sorted_shard(length: int):
         bodies = table["body"].to_pylist()
         data, starts = joined(bodies)
         found = SuffixArray(data, length).repeated(length, 2 * length)
-        spans = [
-            runs_of(found[a : a + len(b) - length + 1] | (n > 1)) for a, b, n in zip(starts.tolist(), bodies, table["n"].to_pylist())
-        ]
+        once = np.flatnonzero(table["n"].to_numpy() == 1)
+        spans = [runs_of(found[starts[i] : starts[i] + len(bodies[i]) - length + 1]) for i in once]
         kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-        return pa.table({"anchor": table["anchor"], "content": table["content"], "spans": pa.array(spans, kind)})
+        return pa.table({"anchor": table["anchor"].take(once), "content": table["content"].take(once), "spans": pa.array(spans, kind)})
 
     return repeated
 
@@ -136,33 +135,38 @@ def by_hash(texts: DataFrame, length: int) -> DataFrame:
     found = settled(texts.mapInArrow(strings(length), "anchor long, content long, n long, at int, hash long").dropDuplicates(["anchor", "content", "at"]))
     repeated = found.groupBy("hash").agg(F.sum("n").alias("places")).where("places > 1")
     span = F.struct(F.col("at").alias("first"), F.col("at").alias("last"))
-    return found.join(repeated, "hash").groupBy("anchor", "content").agg(F.collect_list(span).alias("spans"))
+    return found.where("n = 1").join(repeated, "hash").groupBy("anchor", "content").agg(F.collect_list(span).alias("spans"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written once as Parquet, which takes far less room than a checkpoint of so many hashes."""
+    path = fresh_dir(rows.sparkSession, "passages")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """For each `row` of (row, body) with any: `spans` of first and last starts, in bytes, of its repeated strings."""
-    path = fresh_dir(rows.sparkSession, "passages")
-    rows.mapInArrow(passages(length), "anchor long, content long, row long, start long, size int").write.parquet(path)
-    found = rows.sparkSession.read.parquet(path)
+    found = stored(rows.mapInArrow(passages(length), "anchor long, content long, row long, start long, size int"))
     place = F.min(F.struct("row", "start")).alias("place")
-    kinds = settled(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("size").alias("size"), place))
-    shared = kinds.groupBy("anchor").agg(F.sum("n").alias("places"), F.sum("size").alias("bytes")).where("places > 1")
-    kinds = settled(kinds.join(shared, "anchor").select("anchor", "content", "n", "size", "place.*", "bytes"))
-    places, size = kinds.agg(F.sum("n"), F.sum("size")).first()
+    kinds = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("size").alias("size"), place))
+    shared = kinds.groupBy("anchor").agg(F.sum("n").alias("places"), F.sum("size").alias("bytes"), F.min("n").alias("least")).where("places > 1")
+    kinds = stored(kinds.join(shared, "anchor").select("anchor", "content", "n", "size", "place.*", "bytes", "least"))
+    places, size = kinds.agg(F.sum("n"), F.sum(F.when(F.col("least") == 1, F.col("size")))).first()
 
-    # What occurs so often needs no comparison; the list is short, so its many places needn't meet in one task.
-    hot = kinds.where(F.col("n") > F.lit(max(1, int(HOT_SHARE * (places or 0))))).select("anchor", "content")
     body = F.substring(F.col("body").cast("binary"), (F.col("start") + 1).cast("int"), F.col("size")).alias("body")
-    texts = lambda which: kinds.where(which).join(rows, "row").select("anchor", "content", "n", body)
+    texts = lambda which: kinds.where((F.col("least") == 1) & which).join(rows, "row").select("anchor", "content", "n", body)
     spans = in_shards(texts(F.col("bytes") <= LARGE_BYTES), length, (size or 0) // SHARD_BYTES + 1)
-    if not kinds.where(F.col("bytes") > LARGE_BYTES).isEmpty():
+    if not kinds.where((F.col("least") == 1) & (F.col("bytes") > LARGE_BYTES)).isEmpty():
         spans = spans.unionByName(by_hash(texts(F.col("bytes") > LARGE_BYTES), length))
-    spans = settled(spans)
 
-    key = ["anchor", "content"]
+    # The list of what occurs very often is short, so its many places needn't meet in one task.
+    key, hot = ["anchor", "content"], F.col("n") > F.lit(max(1, int(HOT_SHARE * (places or 0))))
+    often = F.broadcast(kinds.where(hot).select(*key))
     whole = F.array(F.struct(F.lit(0).alias("first"), (F.col("size") - length).alias("last")))
-    met = found.join(F.broadcast(hot), key).withColumn("spans", whole)
-    met = met.unionByName(found.join(F.broadcast(hot), key, "left_anti").join(spans.where(F.size("spans") > 0), key))
+    spans = spans.where(F.size("spans") > 0).unionByName(kinds.where((F.col("n") > 1) & ~hot).select(*key, whole.alias("spans")))
+    met = found.join(often, key).withColumn("spans", whole)
+    met = met.unionByName(found.join(often, key, "left_anti").join(spans, key))
     moved = F.transform("spans", lambda s: F.struct((F.col("start") + s["first"]).alias("first"), (F.col("start") + s["last"]).alias("last")))
     return met.groupBy("row").agg(F.flatten(F.collect_list(moved)).alias("spans"))
 
