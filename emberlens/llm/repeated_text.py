@@ -1,8 +1,8 @@
 """Removal of long passages that occur more than once, found with suffix arrays.
 
 All places of a repeated string have to meet in one array, whatever documents they stand in.  So each
-string of `length` bytes has an anchor: of its runs of 16 bytes, the one with the smallest hash.  Equal
-strings have equal anchors.  Neighbouring strings with the same anchor make up a passage, passages are dealt
+string of `length` bytes has an anchor: of its runs of about a sixth of that length, the one with the smallest
+hash.  Equal strings have equal anchors, and unrelated texts seldom share a run so long.  Neighbouring strings with the same anchor make up a passage, passages are dealt
 into shards by their anchors.  Equal passages count as one, however many there are, and all their strings
 occur elsewhere.  So an array is needed only where a passage that occurs once shares its anchor with others.
 """
@@ -21,7 +21,6 @@ from emberlens.llm.columns import text_or_empty
 from emberlens.llm.induced_arrays import SuffixArray, joined
 from emberlens.session import fresh_dir, settled
 
-GRAM = 16
 #: Bytes in one suffix array, on average.
 SHARD_BYTES = 1_000_000
 #: An anchor with more bytes of different passages than this isn't put into one array; its strings are compared by hash.
@@ -34,19 +33,25 @@ HOT_SHARE = 0.001
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def run_hashes(data: np.ndarray, length: int) -> tuple[int, np.ndarray]:
+    """The length of an anchor, a fifth to a tenth of `length` but 8 at least, and a hash of every run of so many bytes."""
+    hashes = np.zeros(len(data) - 7, np.uint64)
+    for k in range(8):
+        hashes |= data[k : k + len(hashes)].astype(np.uint64) << np.uint64(8 * k)
+    hashes, size = arrays.mixed(hashes * _ODD), 8
+    while 10 * size <= length:
+        hashes = arrays.mixed(hashes[:-size] * _ODD + hashes[size:])
+        size *= 2
+    return size, hashes
+
+
 def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The passages of some texts: hash of their anchor, start, and end of their last string."""
-    words = np.zeros(len(data) - GRAM + 1, np.uint64)
-    for k in range(8):
-        words |= data[k : k + len(words)].astype(np.uint64) << np.uint64(8 * k)
-    later = np.zeros(len(words), np.uint64)
-    for k in range(8):
-        later |= data[8 + k : 8 + k + len(words)].astype(np.uint64) << np.uint64(8 * k)
-    hashes = arrays.mixed(arrays.mixed(words * _ODD) + later)
+    gram, hashes = run_hashes(data, length)
     # The lowest bits tell equal hashes apart: the leftmost wins.
     bits = np.uint64(PLACE_BITS)
     ranks = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-    width = length - GRAM + 1
+    width = length - gram + 1
     blocks = np.append(ranks, np.full(-len(ranks) % width, np.uint64(2**64 - 1))).reshape(-1, width)
     ahead, behind = np.minimum.accumulate(blocks, axis=1).ravel(), np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     count = len(data) - length + 1
