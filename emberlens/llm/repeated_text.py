@@ -151,8 +151,8 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """For each `row` of (row, body) with any: `spans` of first and last starts, in bytes, of its repeated strings."""
-    found = stored(rows.mapInArrow(passages(length), "anchor long, content long, row long, start long, size int"))
+    """For each `row` of (id, body, row) with any: `spans` of first and last starts, in bytes, of its repeated strings."""
+    found = stored(rows.select("row", "body").mapInArrow(passages(length), "anchor long, content long, row long, start long, size int"))
     place = F.min(F.struct("row", "start")).alias("place")
     kinds = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("size").alias("size"), place))
     shared = kinds.groupBy("anchor").agg(F.sum("n").alias("places"), F.sum("size").alias("bytes"), F.min("n").alias("least")).where("places > 1")
@@ -160,7 +160,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     places, size = kinds.agg(F.sum("n"), F.sum(F.when(F.col("least") == 1, F.col("size")))).first()
 
     body = F.substring(F.col("body").cast("binary"), (F.col("start") + 1).cast("int"), F.col("size")).alias("body")
-    texts = lambda which: kinds.where((F.col("least") == 1) & which).join(rows, "row").select("anchor", "content", "n", body)
+    # With the id, this join reads the same columns as the one that removes the spans, so both use one shuffle of the texts.
+    texts = lambda which: kinds.where((F.col("least") == 1) & which).join(rows, "row").select("anchor", "content", "n", body, "id")
     spans = in_shards(texts(F.col("bytes") <= LARGE_BYTES), length, (size or 0) // SHARD_BYTES + 1)
     if not kinds.where((F.col("least") == 1) & (F.col("bytes") > LARGE_BYTES)).isEmpty():
         spans = spans.unionByName(by_hash(texts(F.col("bytes") > LARGE_BYTES), length))
@@ -208,7 +209,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
     body = F.col("body").cast("binary")
-    found = repeated_spans(rows.select("row", "body"), length)
+    found = repeated_spans(rows, length)
     rows = rows.join(found, "row", "left").withColumn("less", removed(F.when(F.col("spans").isNotNull(), body), "spans"))
     return rows.select(
         F.col("id").alias(id_col), F.coalesce("less.kept", body).alias("kept"), F.octet_length("body").cast("long").alias("n_bytes"),
