@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emberlens.llm import arrays
 from emberlens.llm.columns import text_or_empty
 from emberlens.llm.induced_arrays import SuffixArray, joined
-from emberlens.session import fresh_dir, settled
+from emberlens.session import fresh_dir
 
 #: Bytes in one suffix array, on average.
 SHARD_BYTES = 1_000_000
@@ -137,7 +137,7 @@ def in_shards(texts: DataFrame, length: int, shards: int) -> DataFrame:
 
 
 def by_hash(texts: DataFrame, length: int) -> DataFrame:
-    found = settled(texts.mapInArrow(strings(length), "anchor long, content long, n long, at int, hash long").dropDuplicates(["anchor", "content", "at"]))
+    found = texts.mapInArrow(strings(length), "anchor long, content long, n long, at int, hash long").dropDuplicates(["anchor", "content", "at"])
     repeated = found.groupBy("hash").agg(F.sum("n").alias("places")).where("places > 1")
     span = F.struct(F.col("at").alias("first"), F.col("at").alias("last"))
     return found.where("n = 1").join(repeated, "hash").groupBy("anchor", "content").agg(F.collect_list(span).alias("spans"))
