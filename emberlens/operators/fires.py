@@ -127,7 +127,7 @@ def duplicate_reports(fires: DataFrame, miles: float = 1.0) -> DataFrame:
     pairs = near_pairs(
         left, right, miles=miles, left_lat="latitude_a", left_lon="longitude_a",
         right_lat="latitude_b", right_lon="longitude_b",
-        keys=[("discovery_date_a", "discovery_date_b"), ("_name_a", "_name_b")], offset_col=None,
+        keys=[("discovery_date_a", "discovery_date_b"), ("_name_a", "_name_b")], offset_col=None, both_large=True,
     )
     return pairs.where(F.col("fire_id_a") < F.col("fire_id_b")).select("fire_id_a", "fire_id_b", "distance_miles")
 
@@ -148,7 +148,7 @@ def complexes(fires: DataFrame, miles: float = 5.0, days: int = 3) -> DataFrame:
     base = base.withColumn("_own", F.when(located, F.lit(None).cast("long")).otherwise(F.col("fire_id")))
     spot_keys = ["start_date", "latitude", "longitude", "_own"]
     spot = base.groupBy(*spot_keys).agg(F.min("fire_id").alias("node"))
-    member = base.join(spot, [base[k].eqNullSafe(spot[k]) for k in spot_keys]).select(base["fire_id"], "node")
+    member = base.join(spot.hint("merge"), [base[k].eqNullSafe(spot[k]) for k in spot_keys]).select(base["fire_id"], "node")
     nodes = spot.where(present("latitude") & present("longitude"))
     left = nodes.select(F.col("node").alias("a"), F.col("start_date").alias("d_a"),
                         F.col("latitude").alias("lat_a"), F.col("longitude").alias("lon_a"))
@@ -156,7 +156,7 @@ def complexes(fires: DataFrame, miles: float = 5.0, days: int = 3) -> DataFrame:
                          F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"))
     links = near_pairs(
         left, right, miles=miles, left_lat="lat_a", left_lon="lon_a", right_lat="lat_b", right_lon="lon_b",
-        left_day="d_a", right_day="d_b", before=days, after=days, offset_col=None,
+        left_day="d_a", right_day="d_b", before=days, after=days, offset_col=None, both_large=True,
     ).where(F.col("a") < F.col("b")).select("a", "b")
     comp = connected_components(links)
     labelled = member.join(comp, member["node"] == comp["node"], "left").select(

@@ -61,6 +61,7 @@ def near_pairs(
     radius: float = EARTH_RADIUS_MILES,
     distance_col: str = "distance_miles",
     offset_col: str | None = "day_offset",
+    both_large: bool = False,
 ) -> DataFrame:
     """Pairs of a left and a right row closer than `miles`, optionally within a day window.
 
@@ -73,6 +74,9 @@ def near_pairs(
                     "auto" counts the right rows per key first and splits only the
                     hot keys, each in proportion to its size (see `hot_key_salts`)
     salt_col        right column hashed into the salt (defaults to its first column)
+    both_large      deal both sides over the tasks.  Spark judges the left side by its file
+                    size, before it is copied into cells, and might send all of it through
+                    the driver to every task
 
     The left side is exploded into neighbouring cells and buckets; rows of either
     side without a position (or without a date, when dates are used) cannot pair
@@ -125,7 +129,7 @@ def near_pairs(
     lft = lft.withColumnsRenamed(l_named)
     cond = [F.col(l_named[c]) == F.col(c) for c in join_keys]
     cond += [F.col(lc) == F.col(rc) for lc, rc in keys]
-    joined = lft.join(rgt, cond, "inner")
+    joined = lft.join(rgt.hint("merge") if both_large else rgt, cond, "inner")
     if timed:
         off = F.datediff(F.col(right_day), F.col(left_day))
         joined = joined.where(off.between(-before, after))

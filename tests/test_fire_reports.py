@@ -117,3 +117,11 @@ def test_duplicate_reports_match_brute_force_on_built_rows(spark):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_registry_is_not_sent_to_every_task_for_duplicates(spark, data_dir):
+    assert "BroadcastExchange" not in plan_of(R.duplicate_fire_reports(spark, data_dir))
