@@ -125,3 +125,13 @@ def plan_of(df):
 
 def test_registry_is_not_sent_to_every_task_for_duplicates(spark, data_dir):
     assert "BroadcastExchange" not in plan_of(R.duplicate_fire_reports(spark, data_dir))
+
+
+def test_registry_is_not_sent_to_every_task_for_complexes(spark, data_dir, monkeypatch):
+    from emberlens.operators import fires
+
+    links = []
+    components = fires.connected_components
+    monkeypatch.setattr(fires, "connected_components", lambda edges: links.append(edges) or components(edges))
+    R.fire_complexes(spark, data_dir)
+    assert "BroadcastExchange" not in plan_of(links[0])
