@@ -192,3 +192,11 @@ def test_analyze_from_stored_pairs_matches_lazy_jobs(spark, data_dir):
     assert results["all_data"].count() == study.worst_daily_no2(spark, data_dir).count()
     rejected = fire_quarantine(inputs.fires(spark, data_dir), inputs.state_codes(spark, data_dir))
     assert sum(r.n_rows for r in reason_counts(rejected).collect()) == rejected.count()
+
+
+def test_csv_files_stay_bounded(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.range(0, 1000, numPartitions=1)
+    write_csv(rows, path, rows_per_file=300)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert read_csv(spark, path, rows.schema).count() == 1000
