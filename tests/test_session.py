@@ -33,3 +33,26 @@ def test_a_new_application_finds_the_last_run(data_dir, tmp_path):
 
 def test_jobs_that_checkpoint_run_in_a_plain_local_session(data_dir):
     application("features", data_dir, "")
+
+
+FREED = """
+import sys, time
+from pathlib import Path
+from pyspark.sql import SparkSession
+from emberlens.session import settled
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.local.dir", sys.argv[1]).config("spark.sql.shuffle.partitions", "4").getOrCreate()
+left = lambda: len(list(Path(sys.argv[1]).rglob("shuffle_*.data")))
+counts = spark.range(10_000).selectExpr("id % 100 AS k").groupBy("k").count()
+stored = settled(counts)
+until = time.time() + 20
+while left() and time.time() < until:
+    time.sleep(0.2)
+assert left() == 0, left()
+assert stored.count() == counts.count() == 100
+"""
+
+
+def test_stored_rows_free_their_shuffle_files(tmp_path):
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", FREED, str(tmp_path)], cwd=here, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]
