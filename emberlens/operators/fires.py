@@ -159,11 +159,11 @@ def complexes(fires: DataFrame, miles: float = 5.0, days: int = 3) -> DataFrame:
         left_day="d_a", right_day="d_b", before=days, after=days, offset_col=None, both_large=True,
     ).where(F.col("a") < F.col("b")).select("a", "b")
     comp = connected_components(links)
-    labelled = member.join(comp, member["node"] == comp["node"], "left").select(
+    labelled = member.join(comp.hint("merge"), member["node"] == comp["node"], "left").select(
         "fire_id", F.coalesce(F.col("component"), member["node"]).alias("complex_id")
     )
     sizes = labelled.groupBy("complex_id").agg(F.count(F.lit(1)).alias("complex_size"))
-    return labelled.join(sizes, "complex_id").select("fire_id", "complex_id", "complex_size")
+    return labelled.join(sizes.hint("merge"), "complex_id").select("fire_id", "complex_id", "complex_size")
 
 
 def sites_within(fires: DataFrame, sites: DataFrame, radii: Sequence[float] = (20.0, 50.0)) -> DataFrame:

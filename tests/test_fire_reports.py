@@ -135,3 +135,15 @@ def test_registry_is_not_sent_to_every_task_for_complexes(spark, data_dir, monke
     monkeypatch.setattr(fires, "connected_components", lambda edges: links.append(edges) or components(edges))
     R.fire_complexes(spark, data_dir)
     assert "BroadcastExchange" not in plan_of(links[0])
+
+
+def test_edges_are_not_sent_to_every_task_for_components(spark, monkeypatch):
+    from emberlens.operators import components
+
+    plans = []
+    settled = components.settled
+    monkeypatch.setattr(components, "settled", lambda df: plans.append(plan_of(df)) or settled(df))
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 9)], "a long, b long")
+    found = {r.node: r.component for r in components.connected_components(edges).collect()}
+    assert found == dict.fromkeys(range(1, 10), 1)
+    assert len(plans) > 1 and not any("BroadcastExchange" in p for p in plans)
