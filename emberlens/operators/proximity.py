@@ -208,7 +208,7 @@ def hot_key_salts(right: DataFrame, key_cols: Sequence[str]) -> DataFrame | None
 
 # Search radii of the nearest-neighbour join, widening until every point is settled;
 # the last one spans the whole sphere.
-NEAREST_RADII = (25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_MILES + 1.0)
+NEAREST_RADII = (6.25, 25.0, 100.0, 400.0, 1600.0, 6400.0, math.pi * EARTH_RADIUS_MILES + 1.0)
 
 
 def nearest(
@@ -231,27 +231,34 @@ def nearest(
     right row is a candidate too), the others move on to the next radius.  No step
     compares a point with more than the right rows of its neighbouring cells, and
     the final radius covers the sphere, so the answer is exact and never capped.
+    A step first finds only the least distance of each left row, which needs no sort, and
+    then names the right row at that distance; so pairs are compared but never stored.
     Each step's result and the rows still pending are checkpointed, so a step's
     plan never repeats the earlier ones, and the search stops when none is pending.
     Returns (left_id, right_id, distance_miles).
     """
-    pending = left.select(left_id, left_lat, left_lon).where(present(left_lat) & present(left_lon))
+    # Few rows may still have many candidates, so they are always dealt over all tasks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pending = left.select(left_id, left_lat, left_lon).where(present(left_lat) & present(left_lon)).repartition(tasks, left_id)
     sites = right.select(
         F.col(right_id).alias("_rid"), F.col(right_lat).alias("_rlat"), F.col(right_lon).alias("_rlon")
     ).where(present("_rlat") & present("_rlon"))
     found = []
     for i, miles in enumerate(radii):
-        cand = near_pairs(
-            pending, sites, miles=miles, left_lat=left_lat, left_lon=left_lon,
-            right_lat="_rlat", right_lon="_rlon", radius=radius, offset_col=None,
+        around = dict(
+            miles=miles, left_lat=left_lat, left_lon=left_lon, right_lat="_rlat", right_lon="_rlon", radius=radius, offset_col=None,
         )
-        best = cand.groupBy(left_id).agg(F.min(F.struct("distance_miles", "_rid")).alias("_b"))
+        least = near_pairs(pending, sites, **around).groupBy(F.col(left_id).alias("_lid")).agg(F.min("distance_miles").alias("_least")).transform(settled)
+        # The margin only guards against rounding; the smallest distance and id still decide.
+        reached = pending.join(least, F.col(left_id).eqNullSafe(F.col("_lid"))).repartition(tasks, left_id)
+        level = near_pairs(reached, sites, **around).where(F.col("distance_miles") <= F.col("_least") + F.lit(1e-9))
+        best = level.groupBy(left_id).agg(F.min(F.struct("distance_miles", "_rid")).alias("_b"))
         best = best.select(
             left_id, F.col("_b._rid").alias(right_id), F.col("_b.distance_miles").alias("distance_miles")
         ).transform(settled)
         found.append(best)
         if i + 1 < len(radii):
-            pending = pending.join(best.select(left_id), left_id, "left_anti").transform(settled)
+            pending = pending.join(best.select(left_id), left_id, "left_anti").repartition(tasks, left_id).transform(settled)
             if pending.isEmpty():
                 break
     out = found[0]

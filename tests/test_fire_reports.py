@@ -147,3 +147,20 @@ def test_edges_are_not_sent_to_every_task_for_components(spark, monkeypatch):
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
     assert found == dict.fromkeys(range(1, 10), 1)
     assert len(plans) > 1 and not any("BroadcastExchange" in p for p in plans)
+
+
+def test_nearest_search_sorts_no_pairs_and_gives_ties_to_the_lower_id(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from emberlens.operators import proximity
+
+    rows = []
+    settled = proximity.settled
+    monkeypatch.setattr(proximity, "settled", lambda df: rows.append(plan_of(df)) or settled(df))
+    fires = spark.createDataFrame([(1, 36.0, -119.0), (2, 50.0, -119.0), (3, None, -119.0)], "fire_id long, latitude double, longitude double")
+    sites = spark.range(40, 0, -1).select(F.col("id").alias("site_id"), (36.0 + F.floor(F.col("id") / 10) / 100).alias("lat"), F.lit(-119.0).alias("lon"))
+    found = proximity.nearest(
+        fires, sites, left_id="fire_id", right_id="site_id", left_lat="latitude", left_lon="longitude", right_lat="lat", right_lon="lon",
+    )
+    assert sorted((r.fire_id, r.site_id) for r in found.collect()) == [(1, 1), (2, 40)]
+    assert "SortAggregate" not in rows[0]
