@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberlens.config import DEFAULT, POLLUTANTS
 from emberlens.functions.measures import distance_band
 from emberlens.operators import summaries as S
-from emberlens.operators.cleaning import distinct_lines, study_readings
+from emberlens.operators.cleaning import distinct_lines, study_fires, study_readings
 from emberlens.operators.impact import band_averages, build_pairs
 from emberlens.plans import inputs
 from emberlens.plans.sql_parts import CLEAN_FIRES_CTE, CLEAN_READINGS_CTE, STUDY_CTES, pairs_cte
@@ -254,18 +254,27 @@ SELECT reading_id, any_value(site_id) AS site_id, any_value(reading_date) AS rea
 FROM pairs GROUP BY reading_id"""
 
 
+#: With more copies of one pair than this, almost every pair could have a drawn one.
+MOST_COPIES = 20
+
+
 def pairs_stratified_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """About a tenth of the pairs within each distance band, each row kept independently.
 
     One probability for all rows keeps every band's share.  The draw is a hash of the seed, the pair and
     the number of the copy, so it doesn't depend on how the rows are laid out, and repeated rows
-    are drawn independently.
+    are drawn independently.  Pairs of which no copy can be drawn go before the copies are numbered, so
+    little more than the sample is shuffled.
     """
     pairs = inputs.pairs(spark, data_dir).withColumn("distance_category", distance_band("distance_miles"))
     columns = pairs.columns
+    drawn = lambda copy: F.pmod(F.xxhash64(F.lit(seed), "fire_id", "reading_id", copy), F.lit(1_000_000)) < fraction * 1_000_000
+    most = lambda rows, key: rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    copies = most(study_fires(inputs.fires(spark, data_dir)), "fire_id") * most(study_readings(inputs.readings(spark, data_dir)), "reading_id")
+    if 0 < copies <= MOST_COPIES:
+        pairs = pairs.where(F.exists(F.sequence(F.lit(1), F.lit(copies).cast("int")), drawn))
     copy = F.row_number().over(Window.partitionBy("fire_id", "reading_id").orderBy("distance_miles", "day_offset"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "fire_id", "reading_id", copy), F.lit(1_000_000))
-    return pairs.withColumn("_draw", draw).where(F.col("_draw") < fraction * 1_000_000).select(columns)
+    return pairs.withColumn("_copy", copy).where(drawn(F.col("_copy"))).select(columns)
 
 
 # Distance ring of the control readings, in miles: at least the first, below the second.

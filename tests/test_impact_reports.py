@@ -47,3 +47,8 @@ def test_stratified_sample_is_a_sub_multiset(spark, data_dir):
     again = Counter(map(tuple, R.pairs_stratified_sample(spark, data_dir).collect()))
     spark.conf.set(joins, before)
     assert again == b
+
+
+def test_pairs_that_cannot_be_drawn_go_before_copies_are_numbered(spark, data_dir):
+    plan = R.pairs_stratified_sample(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "exists(" in plan[plan.index("Window"):]
