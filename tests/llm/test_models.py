@@ -90,6 +90,14 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert kneser_ney.judged(S.empty(spark)).count() == 0
 
 
+def test_quality_model_knows_whole_words(spark):
+    draw = random.Random(6)
+    usual = [" ".join(draw.choice(["xaby", "zabw"]) for _ in range(40)) for _ in range(60)]
+    crossed = " ".join(draw.choice(["xabw", "zaby"]) for _ in range(40))  # each run of three letters is usual
+    found = [r.log_p for r in kneser_ney.judged(S.documents(spark, [*usual, crossed])).orderBy("id").collect()]
+    assert found[-1] < min(found[:-1]) - 0.5
+
+
 def test_scores_of_held_out_text_beat_single_words(spark):
     texts = [*S.ODD, *(f"{a} {b} {a}{b}" for a in "ka lo mi nu".split() for b in ["rat" * k for k in range(1, 12)])]
     docs = S.documents(spark, texts).withColumn("held", F.col("size") % 4 == 1)
