@@ -4,12 +4,14 @@ import os
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberlens.llm import kneser_ney, line_blocks, merge_replay, mixing, secret_grammar, set_join, suffix_tree
+from emberlens.llm import arrays, kneser_ney, line_blocks, merge_replay, mixing, secret_grammar, set_join, suffix_tree
 from tests.llm import samples as S
 
 
@@ -98,6 +100,19 @@ def test_quality_model_knows_whole_words(spark):
     assert found[-1] < min(found[:-1]) - 0.5
 
 
+def test_scoring_many_ngrams_takes_little_memory():
+    model = arrays.Backoff()
+    model.add(np.arange(200), np.full(200, -2.0), np.zeros(1, np.int64), np.zeros(1))
+    keys = np.arange(2_000_000) % 250
+    tracemalloc.start()
+    try:
+        scores = model.score(keys)
+        assert tracemalloc.get_traced_memory()[1] < 2 * scores.nbytes
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(scores, np.where(keys < 200, -2.0, np.log10(1 / 256)))
+
+
 def test_scores_of_held_out_text_beat_single_words(spark):
     texts = [*S.ODD, *(f"{a} {b} {a}{b}" for a in "ka lo mi nu".split() for b in ["rat" * k for k in range(1, 12)])]
     docs = S.documents(spark, texts).withColumn("held", F.col("size") % 4 == 1)
